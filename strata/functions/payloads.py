@@ -68,9 +68,18 @@ def _route(payloads: tuple[Payload, ...], pick) -> Column:
     return out
 
 
-def with_envelope(df: DataFrame, payloads: tuple[Payload, ...] = ALL_PAYLOADS, elements: bool = True) -> DataFrame:
+def with_envelope(
+    df: DataFrame,
+    payloads: tuple[Payload, ...] = ALL_PAYLOADS,
+    elements: bool = True,
+    element_map: dict[str, object] | None = None,
+) -> DataFrame:
     """Add ``reason``, ``n_elements``, ``doc_id``, ``doc_name``, ``doc_count``
-    (and ``elements`` when a single payload is given) to a response frame.
+    (and ``elements``) to a response frame.
+
+    ``elements`` is the payload's typed array.  When several payloads are
+    given, ``element_map`` maps each array field to a function that turns one
+    element into a common struct, so that all rows share one element type.
 
     ``reason`` is the first that applies: ``failed`` (status not 200, NULL
     included), ``malformed`` (NULL body or invalid JSON), ``missing_field``
@@ -92,11 +101,12 @@ def with_envelope(df: DataFrame, payloads: tuple[Payload, ...] = ALL_PAYLOADS, e
             "__raw": F.when((F.col("status") == 200) & ~typed_ok, raw_array),
         }
     )
-    typed_array = _route(payloads, lambda p: doc[p.field])
-    is_array = F.when(F.col("__typed"), typed_array.isNotNull()).otherwise(
+    typed_present = F.coalesce(_route(payloads, lambda p: doc[p.field].isNotNull()), F.lit(False))
+    typed_size = _route(payloads, lambda p: F.size(doc[p.field]))
+    is_array = F.when(F.col("__typed"), typed_present).otherwise(
         F.coalesce(F.col("__raw").startswith("["), F.lit(False))
     )
-    n = F.when(F.col("__typed"), F.size(typed_array)).otherwise(F.json_array_length(F.col("__raw")))
+    n = F.when(F.col("__typed"), typed_size).otherwise(F.json_array_length(F.col("__raw")))
     reason = (
         F.when(F.coalesce(F.col("status") != 200, F.lit(True)), F.lit("failed"))
         .when(F.col("body").isNull() | ~F.col("__valid"), F.lit("malformed"))
@@ -120,15 +130,30 @@ def with_envelope(df: DataFrame, payloads: tuple[Payload, ...] = ALL_PAYLOADS, e
     out = parsed.withColumns(cols).withColumn(
         "n_elements", F.when(F.col("reason").isin(*USABLE_REASONS), n.cast("bigint"))
     )
-    if elements and len(payloads) == 1:
-        p = payloads[0]
-        out = out.withColumn(
-            "elements",
-            F.when(F.col("__typed"), doc[p.field]).otherwise(F.from_json(F.col("__raw"), f"array<{p.element}>")),
-        )
+    if elements:
+
+        def pick(p: Payload) -> Column:
+            arr = F.when(F.col("__typed"), doc[p.field]).otherwise(F.from_json(F.col("__raw"), f"array<{p.element}>"))
+            if element_map and p.field in element_map:
+                arr = F.transform(arr, element_map[p.field])
+            return arr
+
+        if len(payloads) > 1 and not element_map:
+            raise ValueError("several payloads need an element_map to share one element type")
+        out = out.withColumn("elements", _route(payloads, pick))
     return out.drop("__doc", "__typed", "__valid", "__raw", "__raw_body")
 
 
 def usable(df: DataFrame) -> DataFrame:
     """Responses whose envelope can be parsed: status 200, valid JSON, array present."""
     return df.filter(F.col("reason").isin(*USABLE_REASONS))
+
+
+def is_valid_json(body: Column | str) -> Column:
+    """True when the text is one valid JSON value (NULL and empty text are not)."""
+    b = F.col(body) if isinstance(body, str) else body
+    probe = F.from_json(b, f"`{CORRUPT}` string", JSON_OPTIONS)
+    return F.coalesce(
+        (probe.isNotNull() & probe[CORRUPT].isNull()) | F.get_json_object(b, "$").isNotNull(),
+        F.lit(False),
+    )
