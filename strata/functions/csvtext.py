@@ -2,9 +2,9 @@
 
 A field is either a double-quoted run, in which commas are data and a doubled
 quote stands for one quote, or any run of characters up to the next comma.
-Every field starts at the start of the line or right after a comma; the
-look-behind in the pattern keeps empty fields (``,3`` has two fields) without
-inventing one at the end of the line.
+The line is read with one comma put in front of it, so that every field is
+exactly one match of "a comma, then a field": empty fields are kept (``,3``
+has two fields) and no field is invented at the end of the line.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def _c(col: Column | str) -> Column:
@@ -21,7 +21,7 @@ def _c(col: Column | str) -> Column:
 
 def raw_csv_fields(line: Column | str) -> Column:
     """The fields of a line as written, quotes included."""
-    return F.regexp_extract_all(_c(line), F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _c(line)), F.lit(FIELD_PATTERN), 1)
 
 
 def csv_field_count(line: Column | str) -> Column:
