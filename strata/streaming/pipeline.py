@@ -45,7 +45,9 @@ def auto_ingest(
 ) -> StreamingQuery:
     """Append each new landed CSV file of ``dataset`` to its staging table.
 
-    Rows whose whole-number fields fail go to ``<staging_path>_quarantine``.
+    Several datasets may feed one staging table; each writes under its own
+    ``dataset`` partition.  Rows whose whole-number fields fail go to
+    ``<staging_path>_quarantine``.
     """
     target = STAGING_TARGETS[dataset]
     schema = ", ".join(f"`{c}` string" for c in target.columns)
@@ -70,15 +72,21 @@ def auto_ingest(
         keep = batch
         if bad is not None:
             flagged = batch.withColumn("__bad", bad)
-            write_batch_partition(flagged.filter("__bad").drop("__bad"), f"{staging_path}_quarantine", batch_id)
+            write_batch_partition(
+                flagged.filter("__bad").drop("__bad").withColumn("dataset", F.lit(dataset)),
+                f"{staging_path}_quarantine",
+                batch_id,
+                ["dataset"],
+            )
             keep = flagged.filter(~F.col("__bad")).drop("__bad")
         typed = keep.select(
             *[integer_text(c).alias(c) if c in target.integer_columns else F.col(c) for c in target.columns],
             "filename",
             "editor",
             "modify_date",
+            F.lit(dataset).alias("dataset"),
         )
-        write_batch_partition(typed, staging_path, batch_id)
+        write_batch_partition(typed, staging_path, batch_id, ["dataset"])
 
     writer = stamped.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")

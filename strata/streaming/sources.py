@@ -38,13 +38,17 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own partition, replacing a replay."""
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, within: Sequence[str] = ()) -> None:
+    """Write one micro-batch's rows to its own partition, replacing a replay.
+
+    ``within`` names leading partition columns, for several streams that
+    share one table and count their batches separately.
+    """
     (
         df.withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*within, "batch_id")
         .parquet(path)
     )
 
