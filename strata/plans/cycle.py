@@ -140,21 +140,26 @@ def catalog_refresh(spark: SparkSession, responses: DataFrame, root: str) -> Dat
     for name in DATASETS:
         extract_and_land(spark, responses, name, landing, f"{root}/extract/{name}")
 
+    # The ingest streams run side by side, then the promotion streams.
     landed = [*LISTING_DATASETS.values(), *[n for n in DATASETS if n != "listing_names"]]
-    staging = {}
+    staging, ingests = {}, []
     for dataset in landed:
         table = STAGING_TARGETS[dataset].table
-        path = f"{root}/staging/{table}"
-        run_available(auto_ingest(spark, landing, dataset, path, f"{root}/checkpoints/ingest-{dataset}"))
-        staging[table] = path
+        staging[dataset] = f"{root}/staging/{table}"
+        ingests.append(auto_ingest(spark, landing, dataset, staging[dataset], f"{root}/checkpoints/ingest-{dataset}"))
+    for query in ingests:
+        run_available(query)
+    staging_paths = {STAGING_TARGETS[d].table: path for d, path in staging.items()}
 
-    warehouse = {}
+    warehouse, promotions = {}, []
     for name, spec in WAREHOUSE.items():
+        path = staging_paths[spec.staging]
         promoter = Promoter(spark, f"{root}/warehouse/{name}", spec, "batch")
-        changes = spark.readStream.schema(spark.read.parquet(staging[spec.staging]).schema).parquet(staging[spec.staging])
-        changes = changes.drop("dataset", "batch_id")
-        run_available(promote_stream(changes, promoter, f"{root}/checkpoints/promote-{name}"))
+        changes = spark.readStream.schema(spark.read.parquet(path).schema).parquet(path).drop("dataset", "batch_id")
+        promotions.append(promote_stream(changes, promoter, f"{root}/checkpoints/promote-{name}"))
         warehouse[name] = promoter
+    for query in promotions:
+        run_available(query)
 
     suffix = _suffix()
     tables = {}
@@ -178,7 +183,7 @@ def catalog_refresh(spark: SparkSession, responses: DataFrame, root: str) -> Dat
         df.write.parquet(f"{root}/marts/{name}")
 
     report = []
-    for table, path in sorted(set(staging.items())):
+    for table, path in sorted(staging_paths.items()):
         report.append(("staging", table, spark.read.parquet(path).count()))
     for name, promoter in warehouse.items():
         report.append(("warehouse", name, promoter.table().count()))

@@ -31,8 +31,8 @@ from strata.functions.payloads import (
     LISTING,
     TAG,
     Payload,
+    USABLE_REASONS,
     payload_filter,
-    usable,
     with_envelope,
 )
 from strata.functions.timeparts import utc_date
@@ -140,7 +140,7 @@ def classified(responses: DataFrame, spec: ExtractSpec) -> DataFrame:
 def counted_documents(env: DataFrame, per_date: bool = True) -> DataFrame:
     """The latest usable response per request URL and fetch date (or per URL)."""
     keys = ["request_url", "fetch_date"] if per_date else ["request_url"]
-    return latest_per(usable(env), keys)
+    return latest_per(env, keys, eligible=F.col("reason").isin(*USABLE_REASONS))
 
 
 def explode_rows(docs: DataFrame, spec: ExtractSpec) -> DataFrame:
@@ -167,14 +167,19 @@ def extract_and_land(spark: SparkSession, responses: DataFrame, name: str, landi
     """Extract one dataset, land it as CSV (one delivery per dataset and fetch
     date), keep the quarantined responses, and return the extracted rows.
 
-    The rows are written once to Parquet and both outputs are read from there,
-    so the response log is parsed a single time.
+    The bodies are parsed once: the narrow envelope (reason, document name
+    and member array) is written to the work folder, and the rows, the
+    quarantine and the landed files are all derived from that table.
     """
     spec = DATASETS[name]
-    rows = extract(responses, name)
-    rows.write.parquet(f"{work}/rows")
+    env = classified(responses, spec).select(
+        "response_id", "endpoint", "request_url", "requested_at", "status", "reason", "doc_name", "elements", "fetch_date"
+    )
+    env.write.parquet(f"{work}/envelope")
+    env = spark.read.parquet(f"{work}/envelope")
+    env.filter(~F.col("reason").isin(*USABLE_REASONS)).drop("doc_name", "elements").write.parquet(f"{work}/quarantine")
+    explode_rows(counted_documents(env), spec).write.parquet(f"{work}/rows")
     stored = spark.read.parquet(f"{work}/rows")
-    quarantined(responses, name).write.parquet(f"{work}/quarantine")
     if name == "listing_names":
         for endpoint_dataset in sorted(set(LISTING_DATASETS.values())):
             part = stored.filter(F.col("dataset") == endpoint_dataset).drop("dataset")

@@ -9,7 +9,7 @@ how many cohorts the catalogue reported each day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.payloads import (
@@ -22,7 +22,6 @@ from strata.functions.payloads import (
     USABLE_REASONS,
     is_valid_json,
     payload_filter,
-    usable,
     with_envelope,
 )
 from strata.functions.timeparts import utc_date, utc_second
@@ -33,14 +32,33 @@ from strata.session import new_run_dir, read_table
 COHORT_LISTING_URL = "https://catalog-api.invalid/v2/cohort"
 
 
-def latest_per(df: DataFrame, keys: list[str]) -> DataFrame:
+def latest_per(df: DataFrame, keys: list[str], eligible: Column | None = None) -> DataFrame:
     """The row with the latest ``requested_at`` per key, ties to the larger id.
 
-    ``row_number() = 1`` over a key window is planned with a group limit
-    before the shuffle, so each task forwards one candidate per key.
+    With ``eligible``, only rows where it holds may win; they are ranked first
+    and the test is applied after the window.  Filtering first would let the
+    optimizer push the test below the JSON parse and parse each body twice.
+    ``row_number() = 1`` is planned with a group limit before the shuffle, so
+    each task forwards one candidate per key.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col("requested_at").desc(), F.col("response_id").desc())
-    return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
+    order = [F.col("requested_at").desc(), F.col("response_id").desc()]
+    if eligible is not None:
+        df = df.withColumn("__ok", F.coalesce(eligible, F.lit(False)))
+        order = [F.col("__ok").desc(), *order]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    out = df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1)
+    if eligible is not None:
+        out = out.filter(F.col("__ok")).drop("__ok")
+    return out.drop("__rn")
+
+
+def usable_elements(column: str = "elements") -> Column:
+    """The envelope's array for usable responses, NULL otherwise.
+
+    Exploding it yields rows only for usable responses without a filter over
+    the parsed columns (see ``latest_per``).
+    """
+    return F.when(F.col("reason").isin(*USABLE_REASONS), F.col(column))
 
 
 # ---------------------------------------------------------------- validation
@@ -85,12 +103,12 @@ def member_rows(responses: DataFrame) -> DataFrame:
             "families": lambda m: F.struct(m["name"].alias("name"), m["url"].alias("url")),
         },
     )
-    return usable(env).select(
+    return env.select(
         "response_id",
         "endpoint",
         F.col("doc_id").alias("parent_id"),
         F.col("doc_name").alias("parent_name"),
-        F.posexplode("elements").alias("element_index", "member"),
+        F.posexplode(usable_elements()).alias("element_index", "member"),
     ).select(
         "response_id",
         F.col("element_index").cast("int"),
@@ -155,8 +173,8 @@ def item_fetch_backlog(responses: DataFrame) -> DataFrame:
     """
     listings = responses.filter(payload_filter(LISTING) & (F.col("endpoint") == "item"))
     listed = (
-        usable(with_envelope(listings, (LISTING,)))
-        .select(utc_date("requested_at").alias("listed_on"), F.explode("elements").alias("e"))
+        with_envelope(listings, (LISTING,))
+        .select(utc_date("requested_at").alias("listed_on"), F.explode(usable_elements()).alias("e"))
         .select(F.col("e.url").alias("url"), "listed_on")
         .filter(F.col("url").isNotNull())
         .groupBy("url")
@@ -184,16 +202,19 @@ def usable_flagged(responses: DataFrame, payload) -> DataFrame:
 def listing_completeness(responses: DataFrame) -> DataFrame:
     """Per listing fetch (endpoint, UTC date): usable pages, distinct names and
     the largest count the server reported; complete when names equal it."""
-    env = usable(with_envelope(responses.filter(payload_filter(LISTING)), (LISTING,))).withColumn(
+    env = with_envelope(responses.filter(payload_filter(LISTING)), (LISTING,)).withColumn(
         "fetch_date", utc_date("requested_at")
     )
-    pages = env.groupBy("endpoint", "fetch_date").agg(
-        F.count(F.lit(1)).alias("pages"), F.max("doc_count").alias("reported")
+    ok = F.col("reason").isin(*USABLE_REASONS)
+    pages = (
+        env.groupBy("endpoint", "fetch_date")
+        .agg(F.count(F.when(ok, 1)).alias("pages"), F.max(F.when(ok, F.col("doc_count"))).alias("reported"))
+        .filter(F.col("pages") > 0)
     )
     names = (
-        env.select("endpoint", "fetch_date", F.explode("elements.name").alias("name"))
+        env.select("endpoint", "fetch_date", F.explode(usable_elements()).alias("e"))
         .groupBy("endpoint", "fetch_date")
-        .agg(F.count_distinct("name").alias("names"))
+        .agg(F.count_distinct("e.name").alias("names"))
     )
     out = pages.join(names, ["endpoint", "fetch_date"], "left").withColumn(
         "names", F.coalesce(F.col("names"), F.lit(0)).cast("bigint")
@@ -215,10 +236,8 @@ def cohort_count_check(responses: DataFrame, listing_url: str = COHORT_LISTING_U
     """One row per UTC date with a usable fetch of the cohort listing: the
     reported count and the number of listed results of the day's latest fetch."""
     fetches = responses.filter(F.col("request_url") == listing_url)
-    env = with_envelope(fetches, (LISTING,), elements=False).filter(
-        ~F.col("reason").isin("failed", "malformed")
-    )
-    latest = latest_per(env.withColumn("check_date", utc_date("requested_at")), ["check_date"])
+    env = with_envelope(fetches, (LISTING,), elements=False).withColumn("check_date", utc_date("requested_at"))
+    latest = latest_per(env, ["check_date"], eligible=~F.col("reason").isin("failed", "malformed"))
     return latest.select(
         "check_date", F.col("doc_count").alias("cohort_count"), F.col("n_elements").alias("listed")
     )

@@ -75,13 +75,19 @@ def track_fetch_outcomes(spark: SparkSession, responses: DataFrame, root: str) -
 def cohort_count_state(responses: DataFrame, listing_url: str = COHORT_LISTING_URL) -> DataFrame:
     """Per UTC date the latest usable cohort listing fetch (count and listed)."""
     fetches = responses.filter(F.col("request_url") == listing_url)
-    env = with_envelope(fetches, (LISTING,), elements=False).filter(~F.col("reason").isin("failed", "malformed"))
+    env = with_envelope(fetches, (LISTING,), elements=False)
     day = env.withColumn("check_date", utc_date("requested_at"))
-    return day.groupBy("check_date").agg(
-        F.max_by(
-            F.struct(F.col("doc_count").alias("cohort_count"), F.col("n_elements").alias("listed")),
-            F.struct("requested_at", "response_id"),
-        ).alias("latest")
+    ok = ~F.col("reason").isin("failed", "malformed")
+    return (
+        day.groupBy("check_date")
+        .agg(
+            F.max_by(
+                F.struct(F.col("doc_count").alias("cohort_count"), F.col("n_elements").alias("listed")),
+                F.when(ok, F.struct("requested_at", "response_id")),
+            ).alias("latest"),
+            F.count(F.when(ok, 1)).alias("usable_fetches"),
+        )
+        .filter(F.col("usable_fetches") > 0)
     )
 
 
