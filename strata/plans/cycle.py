@@ -20,7 +20,7 @@ from strata.plans.extract import DATASETS, LISTING_DATASETS, extract_and_land
 from strata.plans.ingest import LineIngestor, known_staging
 from strata.plans.marts import count_with_gaps, weighted_matrix
 from strata.plans.promote import WAREHOUSE, Promoter
-from strata.session import new_run_dir, read_table
+from strata.session import new_run_dir, read_table, run_side_by_side
 from strata.sources.catalog import publish_view, refresh, register_table
 from strata.sources.landing import STAGING_TARGETS
 from strata.streaming.pipeline import auto_ingest, promote_stream
@@ -116,15 +116,19 @@ def ingest_promote_cycle(
     ingestor = LineIngestor(spark, f"{root}/ingest", known)
     if ingestor.run(lines) is None:
         return spark.createDataFrame([], "warehouse string, w1 string, w2 string, w3 string")
-    parts = []
-    for name, spec in WAREHOUSE.items():
+
+    def promote_one(name: str, spec) -> DataFrame | None:
         staged = ingestor.staging_table(spec.staging)
         if name == "item_metrics":
             staged.filter(is_bad_number("value")).write.parquet(f"{root}/quarantine/{name}")
             staged = staged.filter(~is_bad_number("value"))
         promoter = Promoter(spark, f"{root}/warehouse/{name}", spec, "batch")
-        if promoter.run(staged) is not None:
-            parts.append(_as_report(name, promoter.table()))
+        if promoter.run(staged) is None:
+            return None
+        return _as_report(name, promoter.table())
+
+    results = run_side_by_side(lambda n=n, s=s: promote_one(n, s) for n, s in WAREHOUSE.items())
+    parts = [r for r in results if r is not None]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -137,8 +141,9 @@ def ingest_promote_cycle(
 def catalog_refresh(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
     """Stored responses to published marts; returns rows per table and layer."""
     landing = f"{root}/landing"
-    for name in DATASETS:
-        extract_and_land(spark, responses, name, landing, f"{root}/extract/{name}")
+    run_side_by_side(
+        lambda n=n: extract_and_land(spark, responses, n, landing, f"{root}/extract/{n}") for n in DATASETS
+    )
 
     # The ingest streams run side by side, then the promotion streams.
     landed = [*LISTING_DATASETS.values(), *[n for n in DATASETS if n != "listing_names"]]
