@@ -137,7 +137,13 @@ def metric_ranking_latest(item_metrics: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- category x cohort
 
 
-def weighted_matrix(item_categories: DataFrame, item_families: DataFrame, cohort_families: DataFrame) -> DataFrame:
+def weighted_matrix(
+    item_categories: DataFrame,
+    item_families: DataFrame,
+    cohort_families: DataFrame,
+    values: tuple[str, ...] = COHORT_VALUES,
+    labels: tuple[str, ...] = COHORT_LABELS,
+) -> DataFrame:
     """Category by cohort counts of joined rows, where repeats multiply.
 
     Each input is first reduced to (keys, weight) so that the joins carry one
@@ -169,7 +175,7 @@ def weighted_matrix(item_categories: DataFrame, item_families: DataFrame, cohort
     joined = by_family.join(cf, "family_id").select(
         "category_name", "cohort_name", (F.col("w") * F.col("w_cf")).alias("w")
     )
-    out = pivot_sums(joined, "category_name", "cohort_name", COHORT_VALUES, COHORT_LABELS, F.col("w"))
+    out = pivot_sums(joined, "category_name", "cohort_name", values, labels, F.col("w"))
     return out.withColumnRenamed("category_name", "category")
 
 
