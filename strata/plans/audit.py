@@ -167,6 +167,35 @@ def distinct_family_urls(cohort_families: DataFrame) -> DataFrame:
     return urls.select("family_url", url_id_number("family_url").alias("family_id"))
 
 
+# ---------------------------------------------------------------- orphan links
+
+
+def link_orphans(catalog_names: DataFrame, links: dict[str, DataFrame]) -> DataFrame:
+    """Per link table, staged rows whose item name is in no staged item list.
+
+    The marts never join the name lists, so a link to an unknown or
+    differently spelt item is counted without notice; this report shows how
+    many rows and distinct names that affects.  Names compare exactly.
+    """
+    known = (
+        catalog_names.filter(dataset_of("filename") == "item_names")
+        .select(F.col("name").alias("item_name"))
+        .filter(F.col("item_name").isNotNull())
+        .distinct()
+    )
+    parts = []
+    for table, df in links.items():
+        rows = df.select("item_name").filter(F.col("item_name").isNotNull())
+        orphans = rows.join(known, "item_name", "left_anti")
+        parts.append(
+            orphans.agg(
+                F.count(F.lit(1)).cast("bigint").alias("orphan_rows"),
+                F.count_distinct("item_name").cast("bigint").alias("orphan_items"),
+            ).select(F.lit(table).alias("staging_table"), "orphan_rows", "orphan_items")
+        )
+    return _union(parts)
+
+
 # ---------------------------------------------------------------- jobs over a folder
 
 
@@ -199,3 +228,7 @@ def typed_metric_values_job(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_family_urls_job(spark: SparkSession, root: str) -> DataFrame:
     return distinct_family_urls(read_table(spark, root, "stg_cohort_families"))
+
+
+def link_orphans_job(spark: SparkSession, root: str) -> DataFrame:
+    return link_orphans(read_table(spark, root, "stg_catalog_names"), _tables(spark, root, ITEM_NAME_TABLES))

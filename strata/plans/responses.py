@@ -278,6 +278,45 @@ def cohort_count_changes(check_rows: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- document revisions
+
+
+def document_revisions(responses: DataFrame) -> DataFrame:
+    """Detail documents fetched on two or more days, and whether they changed.
+
+    Per request URL and UTC day the latest usable response counts (status 200,
+    valid JSON).  ``versions`` counts distinct bodies among those, compared by
+    their SHA-256 digest, so only 32 bytes per fetch reach the shuffle.
+    """
+    ok = responses.filter((F.col("kind") == "detail") & (F.col("status") == 200))
+    ok = ok.select(
+        "request_url",
+        "endpoint",
+        "requested_at",
+        "response_id",
+        utc_date("requested_at").alias("fetch_date"),
+        is_valid_json("body").alias("valid"),
+        F.sha2(F.col("body"), 256).alias("digest"),
+    )
+    daily = latest_per(ok, ["request_url", "fetch_date"], eligible=F.col("valid"))
+    per_url = daily.groupBy("request_url").agg(
+        F.max("endpoint").alias("endpoint"),
+        F.count(F.lit(1)).alias("fetch_days"),
+        F.count_distinct("digest").alias("versions"),
+        F.min("fetch_date").alias("first_fetch"),
+        F.max("fetch_date").alias("last_fetch"),
+    )
+    return per_url.filter(F.col("fetch_days") >= 2).select(
+        "request_url",
+        "endpoint",
+        F.col("fetch_days").cast("bigint"),
+        F.col("versions").cast("bigint"),
+        "first_fetch",
+        "last_fetch",
+        (F.col("versions") > 1).alias("changed"),
+    )
+
+
 # ---------------------------------------------------------------- jobs over a folder
 
 
@@ -332,3 +371,7 @@ def cohort_count_check_job(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_count_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return cohort_count_changes(cohort_count_check(_responses(spark, root)))
+
+
+def document_revisions_job(spark: SparkSession, root: str) -> DataFrame:
+    return document_revisions(_responses(spark, root))

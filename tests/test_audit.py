@@ -17,6 +17,7 @@ AUDIT_JOBS = {
         "name_variant_report",
         "typed_metric_values",
         "distinct_family_urls",
+        "link_orphans",
     ]
 }
 
