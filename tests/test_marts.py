@@ -32,3 +32,27 @@ def test_mart_matches_reference_sql(spark, name, folder):
     root = sf_dir(folder)
     got = MART_JOBS[name](spark, root)
     assert_same_rows(got, duckdb_rows(root, reference_sql(name)))
+
+
+@pytest.mark.parametrize("folder", folders("sf0.01", "odd"))
+def test_approx_tag_usage_within_five_percent(spark, folder):
+    root = sf_dir(folder)
+    exact = dict(
+        duckdb_rows(root, "SELECT tag_name, count(DISTINCT item_name) FROM stg_item_tags GROUP BY tag_name")
+    )
+    got = {r.tag: r.items_est for r in marts.approx_tag_usage_job(spark, root).collect()}
+    assert set(got) == set(exact)
+    for tag, n in exact.items():
+        assert abs(got[tag] - n) <= 0.05 * n
+
+
+def test_approx_tag_usage_sketch_path_on_large_groups(spark):
+    from pyspark.sql import functions as F
+
+    # Synthetic rows: seven tags of about 430,000 distinct items each.
+    df = spark.range(0, 3_000_000).select(
+        (F.col("id") % 7).cast("string").alias("tag_name"), F.col("id").cast("string").alias("item_name")
+    )
+    for r in marts.approx_tag_usage(df, exact_below=0).collect():
+        exact = 3_000_000 // 7 + (1 if int(r.tag) < 3_000_000 % 7 else 0)
+        assert abs(r.items_est - exact) <= 0.05 * exact
