@@ -23,7 +23,7 @@ from strata.plans.promote import WAREHOUSE, Promoter
 from strata.session import new_run_dir, read_table, run_side_by_side
 from strata.sources.catalog import publish_view, refresh, register_table
 from strata.sources.landing import STAGING_TARGETS
-from strata.streaming.pipeline import auto_ingest, promote_stream
+from strata.streaming.loading import auto_ingest, promote_stream
 from strata.streaming.sources import run_available
 
 # Category statistics over a warehouse table, for publishing as a view.  The

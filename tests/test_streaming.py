@@ -6,7 +6,7 @@ import pytest
 
 from strata.plans.promote import WAREHOUSE, Promoter
 from strata.plans.reference_sql import reference_sql
-from strata.streaming import monitors, pipeline
+from strata.streaming import loading, monitors
 from strata.streaming.sources import run_available, stream_table
 from tests.conftest import assert_same_rows, duckdb_rows, folders, sf_dir
 
@@ -15,7 +15,7 @@ STREAM_JOBS = {
     "stream_cohort_count_check": (monitors.stream_cohort_count_check_job, "cohort_count_check"),
     "stream_category_counts": (monitors.stream_category_counts_job, "stream_category_counts"),
     "stream_extract_item_tags": (monitors.stream_extract_item_tags_job, "extract_item_tags"),
-    "stream_promote_item_tags": (pipeline.stream_promote_item_tags_job, "promote_item_tags_global"),
+    "stream_promote_item_tags": (loading.stream_promote_item_tags_job, "promote_item_tags_global"),
 }
 
 
@@ -30,7 +30,7 @@ def test_stream_job_matches_batch_definition(spark, name, folder):
 @pytest.mark.parametrize("folder", folders("sf0.01"))
 def test_stream_ingest_matches_batch_ingest(spark, folder):
     root = sf_dir(folder)
-    got = pipeline.stream_ingest_landed_files_job(spark, root).drop("editor", "modify_date")
+    got = loading.stream_ingest_landed_files_job(spark, root).drop("editor", "modify_date")
     assert_same_rows(got, duckdb_rows(root, reference_sql("ingest_landed_lines")))
 
 
@@ -47,7 +47,7 @@ def test_line_stream_loads_each_file_once_across_batches_and_restarts(spark, tmp
     state = str(tmp_path / "state")
     _write_lines(spark, source, [("item_tags/d1/a.csv", 1, "item,tag", "2026-01-01"), ("item_tags/d1/a.csv", 2, "x,t", "2026-01-01")])
     _write_lines(spark, source, [("item_tags/d2/b.csv", 1, "item,tag", "2026-01-02"), ("item_tags/d2/b.csv", 2, '"y,z",t', "2026-01-02")])
-    first = pipeline.ingest_line_stream(spark, stream_table(spark, str(tmp_path), "landed_lines", max_files=1), state)
+    first = loading.ingest_line_stream(spark, stream_table(spark, str(tmp_path), "landed_lines", max_files=1), state)
     assert first.rows().count() == 2
     # Restart from the checkpoint after a third file and a repeat of the first file arrive.
     _write_lines(
@@ -60,7 +60,7 @@ def test_line_stream_loads_each_file_once_across_batches_and_restarts(spark, tmp
             ("item_tags/d1/a.csv", 2, "x,t", "2026-01-03"),
         ],
     )
-    again = pipeline.ingest_line_stream(spark, stream_table(spark, str(tmp_path), "landed_lines", max_files=1), state)
+    again = loading.ingest_line_stream(spark, stream_table(spark, str(tmp_path), "landed_lines", max_files=1), state)
     got = sorted((r.filename, r.line_no, r.f1, r.f2) for r in again.rows().collect())
     assert got == [
         ("item_families/d3/c.csv", 2, "x", "7"),
@@ -80,7 +80,7 @@ def test_promote_stream_is_independent_of_batching(spark, tmp_path):
     for mode, expected in (("global", [("x", "t"), ("y", None)]), ("batch", [("x", "t"), ("x", "t"), ("y", None), ("y", None)])):
         promoter = Promoter(spark, str(tmp_path / f"wh-{mode}"), WAREHOUSE["item_tags"], mode)
         changes = stream_table(spark, str(tmp_path), "stg_item_tags", max_files=1)
-        run_available(pipeline.promote_stream(changes, promoter, str(tmp_path / f"ck-{mode}")))
+        run_available(loading.promote_stream(changes, promoter, str(tmp_path / f"ck-{mode}")))
         # An idle restart adds nothing.
-        run_available(pipeline.promote_stream(changes, promoter, str(tmp_path / f"ck-{mode}")))
+        run_available(loading.promote_stream(changes, promoter, str(tmp_path / f"ck-{mode}")))
         assert sorted(tuple(r) for r in promoter.table().collect()) == sorted(expected, key=lambda t: (t[0], t[1] or ""))
