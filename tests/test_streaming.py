@@ -84,3 +84,23 @@ def test_promote_stream_is_independent_of_batching(spark, tmp_path):
         # An idle restart adds nothing.
         run_available(loading.promote_stream(changes, promoter, str(tmp_path / f"ck-{mode}")))
         assert sorted(tuple(r) for r in promoter.table().collect()) == sorted(expected, key=lambda t: (t[0], t[1] or ""))
+
+
+def test_auto_ingest_binds_landed_csv_by_position(spark, tmp_path):
+    # Landed files made up for the test: a header with other names, short, long,
+    # quoted and NA lines, a bad family id, and a half-written file that must not load.
+    folder = tmp_path / "landing" / "item_families" / "2026-01-01"
+    folder.mkdir(parents=True)
+    (folder / "part-0.csv").write_text('pokemon,specie\nshort\nlong,2,extra\n,3\n"x,y",5\nNA,8\nbad,seven\n', encoding="utf-8")
+    (folder / "part-1.csv.tmp").write_text("item,family_id\nhalf,1\n", encoding="utf-8")
+    staging = str(tmp_path / "staging" / "stg_item_families")
+    query = loading.auto_ingest(spark, str(tmp_path / "landing"), "item_families", staging, str(tmp_path / "ck"))
+    run_available(query)
+    rows = spark.read.parquet(staging)
+    got = sorted(((r.item_name or ""), r.family_id) for r in rows.collect())
+    assert got == [("", 3), ("NA", 8), ("long", 2), ("short", None), ("x,y", 5)]
+    assert {r.filename for r in rows.collect()} == {"item_families/2026-01-01/part-0.csv"}
+    assert spark.read.parquet(staging + "_quarantine").count() == 1
+    # A second run over the same checkpoint loads nothing new.
+    run_available(loading.auto_ingest(spark, str(tmp_path / "landing"), "item_families", staging, str(tmp_path / "ck")))
+    assert spark.read.parquet(staging).count() == 5
