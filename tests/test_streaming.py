@@ -7,6 +7,7 @@ import pytest
 from strata.plans.promote import WAREHOUSE, Promoter
 from strata.plans.reference_sql import reference_sql
 from strata.streaming import loading, monitors
+from strata.streaming import marts as streaming_marts
 from strata.streaming.sources import run_available, stream_table
 from tests.conftest import assert_same_rows, duckdb_rows, folders, sf_dir
 
@@ -104,3 +105,29 @@ def test_auto_ingest_binds_landed_csv_by_position(spark, tmp_path):
     # A second run over the same checkpoint loads nothing new.
     run_available(loading.auto_ingest(spark, str(tmp_path / "landing"), "item_families", staging, str(tmp_path / "ck")))
     assert spark.read.parquet(staging).count() == 5
+
+
+@pytest.mark.parametrize("folder", folders("sf0.01", "odd"))
+def test_incremental_tag_mart_equals_the_batch_mart(spark, folder):
+    root = sf_dir(folder)
+    got = streaming_marts.stream_tag_statistics_job(spark, root)
+    assert_same_rows(got, duckdb_rows(root, reference_sql("tag_statistics")))
+
+
+def test_incremental_tag_mart_over_several_batches(spark, tmp_path):
+    # Staged rows made up for the test, in three files: counts change and tie between batches.
+    source = str(tmp_path / "stg_item_tags.parquet")
+    batches = [
+        [("a", "t1", "item_tags/d1/a.csv"), ("a", "t1", "item_tags/d1/a.csv"), ("b", "t2", "item_tags/d1/a.csv")],
+        [("a", "t1", "item_tags/d2/a.csv"), ("c", "t2", "item_tags/d2/a.csv"), ("d", None, "item_tags/d2/a.csv")],
+        [("e", "t3", "item_tags/d3/a.csv")],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, "item_name string, tag_name string, filename string").selectExpr(
+            "*", "'LOADER' AS editor", "current_timestamp() AS modify_date"
+        ).coalesce(1).write.mode("append").parquet(source)
+    changes = stream_table(spark, str(tmp_path), "stg_item_tags", max_files=1)
+    job = streaming_marts.maintain_tag_statistics(spark, changes, str(tmp_path / "state"))
+    got = {r.tag: (r.n, r.delta_next, r.delta_prev) for r in job.current().collect()}
+    # t1: 2 rows (d1 once, d2 once), t2: 2, NULL: 1, t3: 1; order by n, then tag with NULL last.
+    assert got == {"t3": (1, 0, None), None: (1, 1, 0), "t1": (2, 0, 1), "t2": (2, None, 0)}
