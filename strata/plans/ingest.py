@@ -34,12 +34,14 @@ from strata.sources.landing import (
     STAGING_TABLES,
     STAGING_TARGETS,
     cleanup_candidates,
+    is_landed_csv,
     land_csv,
     parse_lines,
     ragged_lines,
     read_landed_csv,
     route_files,
     staged_filenames,
+    target_of,
     width_of,
 )
 
@@ -65,9 +67,8 @@ def staged_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
     parsed = parse_lines(chosen).withColumn("dataset", dataset_of("file_path"))
     width = width_of(F.col("dataset"))
     fields = [F.when(F.lit(i + 1) <= width, F.col(f"f{i + 1}")).alias(f"f{i + 1}") for i in range(MAX_FIELDS)]
-    routed = route_files(chosen).select("file_path", "target")
-    rows = parsed.join(routed, "file_path").select(
-        "target", "dataset", F.col("file_path").alias("filename"), "line_no", *fields
+    rows = parsed.select(
+        target_of(F.col("dataset")).alias("target"), "dataset", F.col("file_path").alias("filename"), "line_no", *fields
     )
     return rows.withColumn("bad_field", _bad_integer_field())
 
@@ -108,8 +109,15 @@ class LineIngestor:
         )
 
     def pending_files(self, lines: DataFrame) -> DataFrame:
-        """Accepted files whose exact path is neither staged nor in a batch."""
-        files = route_files(lines).filter("accepted").select("file_path")
+        """Accepted files whose exact path is neither staged nor in a batch.
+
+        One aggregation of the line log lists the files and their landing time.
+        """
+        files = (
+            lines.groupBy("file_path")
+            .agg(F.min("landed_at").alias("landed_at"))
+            .filter(is_landed_csv() & target_of(dataset_of("file_path")).isNotNull())
+        )
         if self.known:
             files = files.join(
                 staged_filenames(self.known).withColumnRenamed("filename", "file_path"), "file_path", "left_anti"
@@ -117,8 +125,7 @@ class LineIngestor:
         intents = self._intents()
         if intents is not None:
             files = files.join(intents.select("file_path"), "file_path", "left_anti")
-        landed = lines.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
-        return files.join(landed, "file_path")
+        return files
 
     # -- one run
     def run(self, lines: DataFrame, max_files: int | None = None) -> int | None:
