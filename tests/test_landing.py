@@ -64,12 +64,18 @@ def test_restart_redoes_an_uncommitted_batch(spark, tmp_path):
         "file_path", "line_no", "line", "CAST(landed_at AS TIMESTAMP) AS landed_at"
     )
     state = str(tmp_path / "state")
-    first = ingest.LineIngestor(spark, state)
-    assert first.run(lines, max_files=1) == 0
-    # A run that wrote its rows but lost its commit is redone with the same files.
-    import shutil
+    crashing = ingest.LineIngestor(spark, state)
+    write = crashing._write_partition
 
-    shutil.rmtree(tmp_path / "state" / "commits")
+    def fail_on_commit(df, name):
+        if name == "commits":
+            raise RuntimeError("lost before the commit")
+        write(df, name)
+
+    # The first run writes its rows and then fails before committing.
+    crashing._write_partition = fail_on_commit
+    with pytest.raises(RuntimeError):
+        crashing.run(lines, max_files=1)
     again = ingest.LineIngestor(spark, state)
     assert again.run(lines) == 0
     assert again.run(lines) == 1

@@ -105,6 +105,12 @@ def test_auto_ingest_binds_landed_csv_by_position(spark, tmp_path):
     # A second run over the same checkpoint loads nothing new.
     run_available(loading.auto_ingest(spark, str(tmp_path / "landing"), "item_families", staging, str(tmp_path / "ck")))
     assert spark.read.parquet(staging).count() == 5
+    # A rewritten path is not loaded again; only the new file is.
+    (folder / "part-0.csv").write_text("item,family_id\nrewritten,1\n", encoding="utf-8")
+    (folder / "part-2.csv").write_text("item,family_id\nnew,9\n", encoding="utf-8")
+    run_available(loading.auto_ingest(spark, str(tmp_path / "landing"), "item_families", staging, str(tmp_path / "ck")))
+    names = sorted((r.item_name or "") for r in spark.read.parquet(staging).collect())
+    assert names == ["", "NA", "long", "new", "short", "x,y"]
 
 
 @pytest.mark.parametrize("folder", folders("sf0.01", "odd"))
