@@ -184,16 +184,13 @@ def catalog_refresh(spark: SparkSession, responses: DataFrame, root: str) -> Dat
             spark.table(tables["cohort_families"]),
         ),
     }
-    for name, df in marts.items():
-        df.write.parquet(f"{root}/marts/{name}")
+    run_side_by_side(lambda n=n, df=df: df.write.parquet(f"{root}/marts/{n}") for n, df in marts.items())
 
-    report = []
-    for table, path in sorted(staging_paths.items()):
-        report.append(("staging", table, spark.read.parquet(path).count()))
-    for name, promoter in warehouse.items():
-        report.append(("warehouse", name, promoter.table().count()))
-    for name in marts:
-        report.append(("mart", name, spark.read.parquet(f"{root}/marts/{name}").count()))
+    counted = [("staging", t, lambda p=p: spark.read.parquet(p).count()) for t, p in sorted(staging_paths.items())]
+    counted += [("warehouse", n, lambda p=p: p.table().count()) for n, p in warehouse.items()]
+    counted += [("mart", n, lambda n=n: spark.read.parquet(f"{root}/marts/{n}").count()) for n in marts]
+    counts = run_side_by_side(c[2] for c in counted)
+    report = [(layer, name, n) for (layer, name, _), n in zip(counted, counts, strict=True)]
     return spark.createDataFrame(report, "layer string, table_name string, row_count bigint")
 
 

@@ -15,7 +15,9 @@ def build_session(master: str | None = None, app_name: str = "strata") -> SparkS
 
     Adaptive query execution re-plans joins and shuffle partition counts at
     run time from measured sizes, which is what keeps small dimension joins
-    broadcast and skewed link tables split.
+    broadcast and skewed link tables split.  Streaming state lives in RocksDB,
+    on local disk rather than the executor heap, so per-key state of the
+    monitors can grow with the data.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -23,6 +25,10 @@ def build_session(master: str | None = None, app_name: str = "strata") -> SparkS
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
