@@ -11,8 +11,9 @@ quarantine instead of staging.
 Loading is incremental and restartable.  Each run is one batch with an id:
 
 1. the files of the batch are recorded first (the intent);
-2. their rows are written to the batch's own partition, replacing whatever a
-   failed earlier attempt of the same batch left there;
+2. their lines are written to the batch's own partition, replacing whatever a
+   failed earlier attempt of the same batch left there, and from them the six
+   typed staging tables (``family_id`` as a whole number) and the quarantine;
 3. the batch is committed.
 
 A run that finds an intent without a commit redoes exactly those files, so no
@@ -28,7 +29,7 @@ from pyspark.sql.utils import AnalysisException
 
 from strata.functions.numbers import integer_text
 from strata.operators.dedup import dataset_of
-from strata.session import new_run_dir, read_table
+from strata.session import new_run_dir, read_table, run_side_by_side
 from strata.sources.landing import (
     MAX_FIELDS,
     STAGING_TABLES,
@@ -73,10 +74,57 @@ def staged_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
     return rows.withColumn("bad_field", _bad_integer_field())
 
 
+def typed_staging(rows: DataFrame, table: str) -> DataFrame:
+    """The staged lines of one table as its typed business columns plus audit columns."""
+    target = next(t for t in STAGING_TARGETS.values() if t.table == table)
+    cols = []
+    for i, name in enumerate(target.columns):
+        field = F.col(f"f{i + 1}")
+        cols.append((integer_text(field) if name in target.integer_columns else field).alias(name))
+    kept = rows.filter((F.col("target") == table) & F.col("bad_field").isNull())
+    return kept.select(*cols, "filename", "editor", "modify_date", "batch_id")
+
+
+def write_staging_tables(batch_rows: DataFrame, root: str) -> None:
+    """Append one batch's lines to the six staging tables and the quarantine.
+
+    Each table gets the batch's own partition (dynamic overwrite), so a redone
+    batch replaces what a failed attempt wrote.  The seven writes read the
+    batch's stored lines and run side by side.
+    """
+
+    def write(df: DataFrame, path: str) -> None:
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(path)
+        )
+
+    quarantined = batch_rows.filter(F.col("bad_field").isNotNull()).select(*OUTPUT_COLUMNS, "bad_field", "batch_id")
+    tasks = [lambda t=t: write(typed_staging(batch_rows, t), f"{root}/staging/{t}") for t in STAGING_TABLES]
+    tasks.append(lambda: write(quarantined, f"{root}/quarantine"))
+    run_side_by_side(tasks)
+
+
+def read_staging_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A staging table written by the loader (empty when nothing was staged)."""
+    target = next(t for t in STAGING_TARGETS.values() if t.table == table)
+    schema = ", ".join(
+        [f"`{c}` {'bigint' if c in target.integer_columns else 'string'}" for c in target.columns]
+        + ["filename string", "editor string", "modify_date timestamp"]
+    )
+    try:
+        return spark.read.parquet(f"{root}/staging/{table}").select(*[c.split(" ")[0].strip("`") for c in schema.split(", ")])
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 class LineIngestor:
     """Restartable loading of the line log into staging, with its state in ``root``.
 
     ``root`` holds ``rows`` (every loaded line, partitioned by batch),
+    ``staging/<table>`` (the six typed staging tables), ``quarantine``,
     ``intents`` (the files of each batch) and ``commits``.  ``known`` are the
     staging tables that already exist; paths found there never load again.
     """
@@ -150,6 +198,7 @@ class LineIngestor:
             {"editor": F.current_user(), "modify_date": F.current_timestamp(), "batch_id": F.lit(batch)}
         )
         self._write_partition(rows, "rows")
+        write_staging_tables(self.spark.read.parquet(f"{self.root}/rows").filter(F.col("batch_id") == batch), self.root)
         self._write_partition(
             self.spark.range(1).select(F.lit(batch).alias("batch_id"), F.current_timestamp().alias("committed_at")),
             "commits",
@@ -166,18 +215,11 @@ class LineIngestor:
 
     def staging_table(self, table: str) -> DataFrame:
         """Rows appended to one staging table, typed, with the audit columns."""
-        df = self.spark.read.parquet(f"{self.root}/rows").filter((F.col("target") == table) & F.col("bad_field").isNull())
-        target = next(t for t in STAGING_TARGETS.values() if t.table == table)
-        cols = []
-        for i, name in enumerate(target.columns):
-            field = F.col(f"f{i + 1}")
-            cols.append((integer_text(field) if name in target.integer_columns else field).alias(name))
-        return df.select(*cols, "filename", "editor", "modify_date")
+        return read_staging_table(self.spark, self.root, table)
 
     def quarantine(self) -> DataFrame:
         """Lines kept out of staging because a whole-number field failed."""
-        df = self.spark.read.parquet(f"{self.root}/rows")
-        return df.filter(F.col("bad_field").isNotNull()).select(*OUTPUT_COLUMNS, "bad_field")
+        return self.spark.read.parquet(f"{self.root}/quarantine").drop("batch_id")
 
 
 # ---------------------------------------------------------------- CSV round trip

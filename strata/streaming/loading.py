@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from strata.functions.numbers import integer_text
-from strata.plans.ingest import OUTPUT_COLUMNS, known_staging, staged_rows
+from strata.plans.ingest import OUTPUT_COLUMNS, known_staging, read_staging_table, staged_rows, write_staging_tables
 from strata.plans.promote import WAREHOUSE, Promoter
 from strata.session import new_run_dir
 from strata.sources.landing import CSV_READ_OPTIONS, STAGING_TARGETS, route_files, staged_filenames
@@ -119,10 +119,15 @@ class LineStreamIngest:
             {"editor": F.current_user(), "modify_date": F.current_timestamp()}
         )
         write_batch_partition(rows, f"{self.root}/rows", batch_id)
+        stored = self.spark.read.parquet(f"{self.root}/rows").filter(F.col("batch_id") == batch_id)
+        write_staging_tables(stored, self.root)
 
     def rows(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/rows").select(*OUTPUT_COLUMNS)
 
+    def staging_table(self, table: str) -> DataFrame:
+        return read_staging_table(self.spark, self.root, table)
+
 
 def ingest_line_stream(
     spark: SparkSession, lines: DataFrame, root: str, known: dict[str, DataFrame] | None = None
