@@ -259,17 +259,32 @@ def extract_item_families_job(spark: SparkSession, root: str) -> DataFrame:
     return _extract_job(spark, root, "item_families", ["item", "family_id", "fetch_date"])
 
 
+def quarantine_unusable(spark: SparkSession, responses: DataFrame, names: list[str]) -> None:
+    """Keep the unusable responses of the given datasets' documents, with reasons."""
+    run = new_run_dir(spark, "quarantine")
+    for name in names:
+        quarantined(responses, name).write.parquet(f"{run}/{name}")
+
+
 def category_statistics_from_responses_job(spark: SparkSession, root: str) -> DataFrame:
-    return category_statistics_from_responses(read_table(spark, root, "api_responses"))
+    responses = read_table(spark, root, "api_responses")
+    quarantine_unusable(spark, responses, ["item_categories"])
+    return category_statistics_from_responses(responses)
 
 
 def tag_statistics_from_responses_job(spark: SparkSession, root: str) -> DataFrame:
-    return tag_statistics_from_responses(read_table(spark, root, "api_responses"))
+    responses = read_table(spark, root, "api_responses")
+    quarantine_unusable(spark, responses, ["item_tags"])
+    return tag_statistics_from_responses(responses)
 
 
 def metric_ranking_from_responses_job(spark: SparkSession, root: str) -> DataFrame:
-    return metric_ranking_from_responses(read_table(spark, root, "api_responses"))
+    responses = read_table(spark, root, "api_responses")
+    quarantine_unusable(spark, responses, ["item_metrics"])
+    return metric_ranking_from_responses(responses)
 
 
 def category_cohort_matrix_from_responses_job(spark: SparkSession, root: str) -> DataFrame:
-    return category_cohort_matrix_from_responses(read_table(spark, root, "api_responses"))
+    responses = read_table(spark, root, "api_responses")
+    quarantine_unusable(spark, responses, ["item_categories", "item_families", "cohort_families"])
+    return category_cohort_matrix_from_responses(responses)

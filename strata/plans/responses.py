@@ -193,6 +193,21 @@ def item_fetch_backlog(responses: DataFrame) -> DataFrame:
     return per_url.filter(~F.col("done")).select("url", "last_listed", F.col("attempts").cast("bigint"))
 
 
+def resume_item_fetch(
+    responses: DataFrame, transport: str = "http", attempts: int = 3, delay: float = 0.2, workers: int = 2
+) -> DataFrame:
+    """Fetch exactly the backlog of item documents; returns new response-log rows.
+
+    Appending them to the log and recomputing the backlog leaves only the
+    URLs that failed again.
+    """
+    from strata.sources.rest import as_response_log, fetch_details
+
+    backlog = item_fetch_backlog(responses).select("url")
+    fetched = fetch_details(backlog, "url", transport=transport, attempts=attempts, delay=delay, workers=workers)
+    return as_response_log(fetched, "url", "item")
+
+
 def usable_flagged(responses: DataFrame, payload) -> DataFrame:
     """Responses with an ``is_usable`` flag for one payload (no elements kept)."""
     env = with_envelope(responses, (payload,), elements=False)

@@ -63,3 +63,27 @@ def test_refetched_documents_extract_like_the_stored_log(spark, tmp_path):
     got = extract.extract(fetched, "item_tags", per_date=False).select("item", "tag")
     want = extract.extract(log, "item_tags", per_date=False).select("item", "tag")
     assert_same_rows(got, [tuple(r) for r in want.collect()])
+
+
+def test_resume_fetches_only_the_backlog(spark, tmp_path):
+    from strata.plans.responses import item_fetch_backlog, resume_item_fetch
+
+    # A made-up log: a listing of three items, one already fetched, one failed, one never tried.
+    listing = json.dumps({"count": 3, "results": [{"name": n, "url": f"{BASE}/item/{i}/"} for i, n in enumerate("abc")]})
+    log = spark.createDataFrame(
+        [
+            (1, "item", "list", f"{BASE}/item?offset=0&limit=3", "2026-01-01 00:00:00", 1, 200, listing, None),
+            (2, "item", "detail", f"{BASE}/item/0/", "2026-01-01 00:01:00", 1, 200, '{"name":"a","stats":[]}', None),
+            (3, "item", "detail", f"{BASE}/item/1/", "2026-01-01 00:02:00", 1, 503, "<html/>", "HTTP 503"),
+        ],
+        "response_id bigint, endpoint string, kind string, request_url string, requested_at string, attempt int, status int, body string, error string",
+    ).withColumn("requested_at", F.col("requested_at").cast("timestamp"))
+    assert sorted(r.url for r in item_fetch_backlog(log).collect()) == [f"{BASE}/item/1/", f"{BASE}/item/2/"]
+    _write_replay(
+        tmp_path / "replay.jsonl",
+        [(f"{BASE}/item/1/", 200, '{"name":"b","stats":[]}'), (f"{BASE}/item/2/", 200, '{"name":"c","stats":[]}')],
+    )
+    fetched = resume_item_fetch(log, transport=f"replay:{tmp_path / 'replay.jsonl'}", delay=0)
+    assert sorted(r.request_url for r in fetched.collect()) == [f"{BASE}/item/1/", f"{BASE}/item/2/"]
+    merged = log.unionByName(fetched.withColumn("response_id", F.col("response_id") + 100))
+    assert item_fetch_backlog(merged).count() == 0
