@@ -3,8 +3,9 @@
 ``ingest_promote_cycle`` loads newly landed files and promotes exactly the
 rows it loaded, one delivery at a time.  ``catalog_refresh`` runs the chain
 from stored responses to the marts: extract and land nine datasets as CSV,
-ingest them with streaming auto-ingest, promote the staging change streams
-and publish the four marts as views over the warehouse tables.
+ingest them with streaming auto-ingest, promote the staging change streams,
+register staging and warehouse tables in their catalog layers and publish the
+four marts as views in the data-mart layer.
 """
 
 from __future__ import annotations
@@ -18,37 +19,14 @@ from strata.functions.numbers import is_bad_number
 from strata.operators.dedup import delivery_of
 from strata.plans.extract import DATASETS, LISTING_DATASETS, extract_and_land
 from strata.plans.ingest import LineIngestor, known_staging
-from strata.plans.marts import count_with_gaps, weighted_matrix
 from strata.plans.promote import WAREHOUSE, Promoter
+from strata.plans.views import create_layer, publish_marts, statistics_sql
 from strata.session import new_run_dir, read_table, run_side_by_side
 from strata.sources.catalog import publish_view, refresh, register_table
 from strata.sources.landing import STAGING_TARGETS
 from strata.streaming.loading import auto_ingest, promote_stream
 from strata.streaming.sources import run_available
 
-# Category statistics over a warehouse table, for publishing as a view.  The
-# gaps come from the distinct counts only (see operators.deltas).
-CATEGORY_STATISTICS_VIEW = """
-WITH counts AS (
-    SELECT category_name AS category, count(*) AS n FROM {table} GROUP BY category_name
-), runs AS (
-    SELECT n,
-           min(named_struct('k_null', category IS NULL, 'k', category)) AS first_k,
-           max(named_struct('k_null', category IS NULL, 'k', category)) AS last_k
-    FROM counts GROUP BY n
-), gaps AS (
-    SELECT n, first_k.k AS first_key, last_k.k AS last_key,
-           lead(n) OVER (ORDER BY n) - n AS gap_next,
-           n - lag(n) OVER (ORDER BY n) AS gap_prev
-    FROM runs
-)
-SELECT c.category, c.n,
-       CAST(CASE WHEN c.category <=> g.last_key THEN g.gap_next ELSE 0 END AS BIGINT) AS delta_next,
-       CAST(CASE WHEN c.category <=> g.first_key THEN g.gap_prev ELSE 0 END AS BIGINT) AS delta_prev
-FROM counts c JOIN gaps g ON c.n = g.n
-"""
-
-
 def _suffix() -> str:
     return uuid.uuid4().hex[:10]
 
@@ -69,7 +47,7 @@ def mart_view_freshness(spark: SparkSession, item_categories: DataFrame, since:
 
     table, view = f"warehouse_item_categories_{_suffix()}", f"category_statistics_{_suffix()}"
     register_table(spark, table, promoter.table_path)
-    publish_view(spark, view, CATEGORY_STATISTICS_VIEW.format(table=table))
+    publish_view(spark, view, statistics_sql(table, "category_name", "category"))
     spark.table(view).withColumn("read_no", F.lit(1)).write.parquet(f"{root}/reads/1")
 
     promoter.run(item_categories)
@@ -166,24 +144,19 @@ def catalog_refresh(spark: SparkSession, responses: DataFrame, root: str) -> Dat
     for query in promotions:
         run_available(query)
 
+    # Catalog layers: staging and warehouse tables, and the marts as views.
     suffix = _suffix()
+    layers = {layer: f"{layer}_{suffix}" for layer in ("staging", "warehouse", "data_marts")}
+    for layer, db in layers.items():
+        create_layer(spark, db, f"{root}/catalog/{layer}.db")
+    for table, path in staging_paths.items():
+        register_table(spark, f"{layers['staging']}.{table}", path)
     tables = {}
     for name, promoter in warehouse.items():
-        tables[name] = f"warehouse_{name}_{suffix}"
+        tables[name] = f"{layers['warehouse']}.{name}"
         register_table(spark, tables[name], promoter.table_path)
-    publish_view(spark, f"category_statistics_{suffix}", CATEGORY_STATISTICS_VIEW.format(table=tables["item_categories"]))
-    marts = {
-        "category_statistics": spark.table(f"category_statistics_{suffix}"),
-        "tag_statistics": count_with_gaps(spark.table(tables["item_tags"]), "tag_name", "tag"),
-        "metric_ranking": spark.table(tables["item_metrics"])
-        .groupBy(F.col("item_name").alias("item"))
-        .agg(F.sum("value").cast("bigint").alias("total")),
-        "category_cohort_matrix": weighted_matrix(
-            spark.table(tables["item_categories"]),
-            spark.table(tables["item_families"]),
-            spark.table(tables["cohort_families"]),
-        ),
-    }
+    views = publish_marts(spark, tables, layers["data_marts"])
+    marts = {name: spark.table(view) for name, view in views.items()}
     run_side_by_side(lambda n=n, df=df: df.write.parquet(f"{root}/marts/{n}") for n, df in marts.items())
 
     counted = [("staging", t, lambda p=p: spark.read.parquet(p).count()) for t, p in sorted(staging_paths.items())]

@@ -26,9 +26,14 @@ def refresh(spark: SparkSession, name: str) -> None:
     spark.catalog.refreshTable(name)
 
 
-def publish_view(spark: SparkSession, name: str, sql: str) -> None:
-    """Publish ``sql`` under ``name``; readers always get the current rows."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
+def publish_view(spark: SparkSession, name: str, sql: str, persistent: bool = False) -> None:
+    """Publish ``sql`` under ``name``; readers always get the current rows.
+
+    A persistent view lives in a catalog database (``db.name``) and may only
+    refer to catalog tables; a temporary one lives in the session.
+    """
+    kind = "VIEW" if persistent else "TEMPORARY VIEW"
+    spark.sql(f"CREATE OR REPLACE {kind} {name} AS {sql}")
 
 
 def read_view(spark: SparkSession, name: str) -> DataFrame:

@@ -39,3 +39,22 @@ def test_refresh_marts_equal_marts_from_documents(spark, tmp_path):
         ic.distinct().drop("fetch_date"), ifm.distinct().drop("fetch_date"), cf.distinct().drop("fetch_date")
     )
     assert_same_rows(got, [tuple(r) for r in want.collect()])
+
+
+def test_published_views_equal_the_dataframe_marts(spark, tmp_path):
+    root = sf_dir("sf0.001")
+    cycle.catalog_refresh(spark, read_table(spark, root, "api_responses"), str(tmp_path))
+
+    def warehouse(name):
+        return spark.read.parquet(str(tmp_path / "warehouse" / name / "table"))
+
+    def mart(name):
+        return spark.read.parquet(str(tmp_path / "marts" / name))
+
+    expected = {
+        "category_statistics": marts.count_with_gaps(warehouse("item_categories"), "category_name", "category"),
+        "tag_statistics": marts.count_with_gaps(warehouse("item_tags"), "tag_name", "tag"),
+        "metric_ranking": warehouse("item_metrics").groupBy("item_name").agg({"value": "sum"}),
+    }
+    for name, want in expected.items():
+        assert_same_rows(mart(name), [tuple(r) for r in want.collect()])
