@@ -167,6 +167,42 @@ def distinct_family_urls(cohort_families: DataFrame) -> DataFrame:
     return urls.select("family_url", url_id_number("family_url").alias("family_id"))
 
 
+# ---------------------------------------------------------------- membership changes
+
+
+def membership_changes(staged: DataFrame, item_col: str, member_col: str) -> DataFrame:
+    """Items whose set of members differs from their previous delivery.
+
+    Deliveries are ordered by first load time.  Per item and delivery the
+    members (non-NULL, distinct) are gathered; each delivery of an item after
+    its first is compared with the item's previous delivery, and changes are
+    reported with the members added and removed.  Member sets are small (a few
+    categories per item) and the ordering window is per item over its own
+    deliveries, so no group grows with the table.
+    """
+    rows = staged.filter(F.col(item_col).isNotNull() & F.col(member_col).isNotNull()).withColumn(
+        "delivery", delivery_of("filename")
+    )
+    loaded = rows.groupBy("delivery").agg(F.min("modify_date").alias("loaded_at"))
+    sets = rows.groupBy("delivery", item_col).agg(F.array_sort(F.collect_set(member_col)).alias("members"))
+    w = Window.partitionBy(item_col).orderBy("loaded_at", "delivery")
+    ordered = sets.join(loaded, "delivery").select(
+        item_col,
+        "delivery",
+        "members",
+        F.lag("delivery").over(w).alias("previous_delivery"),
+        F.lag("members").over(w).alias("previous_members"),
+    )
+    changed = ordered.filter(F.col("previous_delivery").isNotNull() & (F.col("members") != F.col("previous_members")))
+    return changed.select(
+        F.col(item_col).alias("item"),
+        "delivery",
+        "previous_delivery",
+        F.array_except("members", "previous_members").alias("added"),
+        F.array_except("previous_members", "members").alias("removed"),
+    )
+
+
 # ---------------------------------------------------------------- orphan links
 
 
@@ -232,3 +268,7 @@ def distinct_family_urls_job(spark: SparkSession, root: str) -> DataFrame:
 
 def link_orphans_job(spark: SparkSession, root: str) -> DataFrame:
     return link_orphans(read_table(spark, root, "stg_catalog_names"), _tables(spark, root, ITEM_NAME_TABLES))
+
+
+def category_membership_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return membership_changes(read_table(spark, root, "stg_item_categories"), "item_name", "category_name")

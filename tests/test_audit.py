@@ -18,6 +18,7 @@ AUDIT_JOBS = {
         "typed_metric_values",
         "distinct_family_urls",
         "link_orphans",
+        "category_membership_changes",
     ]
 }
 
