@@ -34,10 +34,27 @@ def _start(df: DataFrame, process, checkpoint: str, mode: str = "update"):
 # ---------------------------------------------------------------- request outcomes
 
 
-def fetch_outcome_state(responses: DataFrame) -> DataFrame:
+def _day_key(responses: DataFrame, lateness: str | None, name: str):
+    """Group key of the UTC day of ``requested_at``.
+
+    With ``lateness`` (for example ``"2 days"``) the day is an event-time window
+    under a watermark, so the state of days older than the bound is dropped and
+    responses arriving later than that are ignored.  Without it every day keeps
+    its state, which is exact for any arrival order.
+    """
+    if lateness is None:
+        return responses, utc_date("requested_at").alias(name)
+    return responses.withWatermark("requested_at", lateness), F.window("requested_at", "1 day").alias("__day")
+
+
+def _day_column(df: DataFrame, name: str | None) -> DataFrame:
+    return df if name is None else df.withColumn(name, utc_date(F.col("__day.start"))).drop("__day")
+
+
+def fetch_outcome_state(responses: DataFrame, lateness: str | None = None) -> DataFrame:
     """Streaming aggregation of attempts per request URL and UTC date."""
-    req = responses.withColumn("request_date", utc_date("requested_at"))
-    return req.groupBy("request_url", "request_date").agg(
+    req, day = _day_key(responses, lateness, "request_date")
+    return req.groupBy("request_url", day).agg(
         F.max("endpoint").alias("endpoint"),
         F.count(F.lit(1)).alias("attempts"),
         F.max(F.coalesce(F.col("status") == 200, F.lit(False))).alias("succeeded"),
@@ -47,14 +64,17 @@ def fetch_outcome_state(responses: DataFrame) -> DataFrame:
     )
 
 
-def track_fetch_outcomes(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
+def track_fetch_outcomes(
+    spark: SparkSession, responses: DataFrame, root: str, lateness: str | None = None
+) -> DataFrame:
     """Run the outcome monitor to the end of the available input; return the table."""
     log = f"{root}/outcomes"
+    windowed = lateness is not None
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, log, batch_id)
+        write_batch_partition(_day_column(batch, "request_date" if windowed else None), log, batch_id)
 
-    run_available(_start(fetch_outcome_state(responses), process, f"{root}/checkpoint"))
+    run_available(_start(fetch_outcome_state(responses, lateness), process, f"{root}/checkpoint"))
     current = latest_by_key(spark, log, ["request_url", "request_date"])
     return current.select(
         "request_url",

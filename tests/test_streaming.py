@@ -137,3 +137,10 @@ def test_incremental_tag_mart_over_several_batches(spark, tmp_path):
     got = {r.tag: (r.n, r.delta_next, r.delta_prev) for r in job.current().collect()}
     # t1: 2 rows (d1 once, d2 once), t2: 2, NULL: 1, t3: 1; order by n, then tag with NULL last.
     assert got == {"t3": (1, 0, None), None: (1, 1, 0), "t1": (2, 0, 1), "t2": (2, None, 0)}
+
+
+def test_outcomes_with_a_lateness_bound_match_on_ordered_input(spark, tmp_path):
+    root = sf_dir("sf0.001")
+    job_root = str(tmp_path / "outcomes")
+    got = monitors.track_fetch_outcomes(spark, stream_table(spark, root, "api_responses"), job_root, lateness="2 days")
+    assert_same_rows(got, duckdb_rows(root, reference_sql("fetch_outcomes")))
