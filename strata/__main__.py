@@ -28,13 +28,17 @@ MODULES = (
 )
 
 
-def jobs() -> dict[str, object]:
+def jobs() -> dict[str, tuple[object, str]]:
+    """Job name -> (function, one-line description)."""
     found = {}
     for name in MODULES:
         module = importlib.import_module(name)
         for attr in dir(module):
             if attr.endswith("_job") and not attr.startswith("_") and attr != "promote_job":
-                found.setdefault(attr[: -len("_job")], getattr(module, attr))
+                fn = getattr(module, attr)
+                base = getattr(module, attr[: -len("_job")], None)
+                doc = (fn.__doc__ or (base.__doc__ if base is not None else None) or "").strip().splitlines()
+                found.setdefault(attr[: -len("_job")], (fn, doc[0] if doc else ""))
     return dict(sorted(found.items()))
 
 
@@ -52,9 +56,8 @@ def main(argv: list[str] | None = None) -> int:
 
     registry = jobs()
     if args.command == "list":
-        for name, fn in registry.items():
-            doc = (fn.__doc__ or "").strip().splitlines()
-            print(f"{name}\t{doc[0] if doc else ''}")
+        for name, (_, doc) in registry.items():
+            print(f"{name}\t{doc}")
         return 0
     if args.job not in registry:
         print(f"unknown job {args.job!r}; see `python -m strata list`", file=sys.stderr)
@@ -62,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
     from strata.session import build_session
 
     spark = build_session(args.master)
-    result = registry[args.job](spark, args.folder)
+    result = registry[args.job][0](spark, args.folder)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show:

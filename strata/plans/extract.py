@@ -234,28 +234,34 @@ def _extract_job(spark: SparkSession, root: str, name: str, columns: list[str])
 
 
 def extract_listing_names_job(spark: SparkSession, root: str) -> DataFrame:
+    """The four name lists from listing pages, landed as CSV per dataset and fetch date."""
     return _extract_job(spark, root, "listing_names", ["dataset", "name", "url", "fetch_date"])
 
 
 def extract_item_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per item and metric from item documents, landed as CSV per fetch date."""
     return _extract_job(spark, root, "item_metrics", ["value", "metric", "item", "fetch_date"])
 
 
 def extract_item_categories_job(spark: SparkSession, root: str) -> DataFrame:
+    """Item-category links from category member pages, landed as CSV per fetch date."""
     return _extract_job(spark, root, "item_categories", ["item", "category", "fetch_date"])
 
 
 def extract_item_tags_job(spark: SparkSession, root: str) -> DataFrame:
+    """Item-tag links from tag member pages, landed as CSV per fetch date."""
     return _extract_job(spark, root, "item_tags", ["item", "tag", "fetch_date"])
 
 
 def extract_cohort_families_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort-family links from cohort member pages, landed as CSV per fetch date."""
     return _extract_job(
         spark, root, "cohort_families", ["family_name", "family_url", "cohort", "family_id", "fetch_date"]
     )
 
 
 def extract_item_families_job(spark: SparkSession, root: str) -> DataFrame:
+    """Item-family links from family documents (every variety), landed as CSV per fetch date."""
     return _extract_job(spark, root, "item_families", ["item", "family_id", "fetch_date"])
 
 

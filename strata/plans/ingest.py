@@ -242,18 +242,22 @@ def known_staging(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def positional_parse_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every data line of landed .csv files as positional text fields."""
     return parse_lines(read_table(spark, root, "landed_lines"))
 
 
 def route_landed_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed file with its dataset, staging table and data line count."""
     return route_files(read_table(spark, root, "landed_lines"))
 
 
 def ragged_line_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Landed data lines whose field count differs from their file's header."""
     return ragged_lines(read_table(spark, root, "landed_lines"))
 
 
 def landing_cleanup_candidates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files whose exact path is already staged, and stray files."""
     return cleanup_candidates(read_table(spark, root, "landed_lines"), known_staging(spark, root))
 
 

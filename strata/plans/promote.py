@@ -199,46 +199,57 @@ def promote_job(spark: SparkSession, root: str, name: str, mode: str) -> DataFra
 
 
 def promote_item_categories_job(spark: SparkSession, root: str) -> DataFrame:
+    """Promote staged item-category links, distinct per delivery."""
     return promote_job(spark, root, "item_categories", "batch")
 
 
 def promote_item_tags_job(spark: SparkSession, root: str) -> DataFrame:
+    """Promote staged item-tag links, distinct per delivery."""
     return promote_job(spark, root, "item_tags", "batch")
 
 
 def promote_item_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Promote staged metric rows with whole-number values, distinct per delivery."""
     return promote_job(spark, root, "item_metrics", "batch")
 
 
 def promote_cohort_families_job(spark: SparkSession, root: str) -> DataFrame:
+    """Promote staged cohort-family links, distinct per delivery."""
     return promote_job(spark, root, "cohort_families", "batch")
 
 
 def promote_item_families_job(spark: SparkSession, root: str) -> DataFrame:
+    """Promote staged item-family links, distinct per delivery."""
     return promote_job(spark, root, "item_families", "batch")
 
 
 def promote_catalog_names_job(spark: SparkSession, root: str) -> DataFrame:
+    """Promote the four name lists, one warehouse table per list, distinct per delivery."""
     return promote_job(spark, root, "catalog_names", "batch").select("dataset", "name")
 
 
 def promote_item_tags_global_job(spark: SparkSession, root: str) -> DataFrame:
+    """Promote staged item-tag links, each distinct pair stored once."""
     return promote_job(spark, root, "item_tags", "global")
 
 
 def promote_item_categories_global_job(spark: SparkSession, root: str) -> DataFrame:
+    """Promote staged item-category links, each distinct pair stored once."""
     return promote_job(spark, root, "item_categories", "global")
 
 
 def promote_item_metrics_global_job(spark: SparkSession, root: str) -> DataFrame:
+    """Promote staged metric rows with whole-number values, each distinct row stored once."""
     return promote_job(spark, root, "item_metrics", "global")
 
 
 def promote_cohort_families_global_job(spark: SparkSession, root: str) -> DataFrame:
+    """Promote staged cohort-family links, each distinct link stored once."""
     return promote_job(spark, root, "cohort_families", "global")
 
 
 def promote_item_families_global_job(spark: SparkSession, root: str) -> DataFrame:
+    """Promote staged item-family links, each distinct link stored once."""
     return promote_job(spark, root, "item_families", "global")
 
 
