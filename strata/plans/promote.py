@@ -143,6 +143,11 @@ class Promoter:
                 earlier = earlier.join(deliveries, "delivery", "left_semi")
                 rows = _null_safe_anti(rows, earlier, ["delivery", *keys])
             else:
+                # Only stored rows that share the first column with a new row can
+                # match; the key set is small, so the stored side is filtered
+                # before it is shuffled for the anti-join.
+                probe = rows.select(F.col(keys[0]).alias("__probe")).distinct()
+                earlier = earlier.join(probe, earlier[keys[0]].eqNullSafe(probe["__probe"]), "left_semi")
                 rows = _null_safe_anti(rows, earlier, keys)
         self._write_partition(rows.withColumn("batch_id", F.lit(batch)), "table")
         return rows
