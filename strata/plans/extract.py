@@ -151,8 +151,27 @@ def explode_rows(docs: DataFrame, spec: ExtractSpec) -> DataFrame:
 
 def extract(responses: DataFrame, name: str, per_date: bool = True) -> DataFrame:
     """Rows of one dataset from the response log."""
-    spec = DATASETS[name]
-    return explode_rows(counted_documents(classified(responses, spec), per_date), spec)
+    return extract_from_envelope(classified(responses, DATASETS[name]), name, per_date)
+
+
+def extract_from_envelope(env: DataFrame, name: str, per_date: bool = True) -> DataFrame:
+    """Rows of one dataset from already classified responses (see ``classified``)."""
+    return explode_rows(counted_documents(env, per_date), DATASETS[name])
+
+
+ENVELOPE_COLUMNS = (
+    "response_id", "endpoint", "request_url", "requested_at", "status", "reason", "doc_name", "elements", "fetch_date"
+)
+
+
+def stored_envelope(spark: SparkSession, responses: DataFrame, name: str, work: str) -> DataFrame:
+    """Parse one dataset's responses once: write the narrow envelope and its
+    quarantine (unusable responses with their reason) under ``work``, and
+    return the stored envelope."""
+    classified(responses, DATASETS[name]).select(*ENVELOPE_COLUMNS).write.parquet(f"{work}/envelope")
+    env = spark.read.parquet(f"{work}/envelope")
+    env.filter(~F.col("reason").isin(*USABLE_REASONS)).drop("doc_name", "elements").write.parquet(f"{work}/quarantine")
+    return env
 
 
 def quarantined(responses: DataFrame, name: str) -> DataFrame:
@@ -172,12 +191,7 @@ def extract_and_land(spark: SparkSession, responses: DataFrame, name: str, landi
     quarantine and the landed files are all derived from that table.
     """
     spec = DATASETS[name]
-    env = classified(responses, spec).select(
-        "response_id", "endpoint", "request_url", "requested_at", "status", "reason", "doc_name", "elements", "fetch_date"
-    )
-    env.write.parquet(f"{work}/envelope")
-    env = spark.read.parquet(f"{work}/envelope")
-    env.filter(~F.col("reason").isin(*USABLE_REASONS)).drop("doc_name", "elements").write.parquet(f"{work}/quarantine")
+    env = stored_envelope(spark, responses, name, work)
     explode_rows(counted_documents(env), spec).write.parquet(f"{work}/rows")
     stored = spark.read.parquet(f"{work}/rows")
     if name == "listing_names":
@@ -192,35 +206,47 @@ def extract_and_land(spark: SparkSession, responses: DataFrame, name: str, landi
 # ---------------------------------------------------------------- marts from documents
 
 
-def category_statistics_from_responses(responses: DataFrame) -> DataFrame:
+def _documents(responses: DataFrame | None, envelopes: dict[str, DataFrame] | None, name: str) -> DataFrame:
+    if envelopes is not None:
+        return extract_from_envelope(envelopes[name], name, per_date=False)
+    return extract(responses, name, per_date=False)
+
+
+def category_statistics_from_responses(
+    responses: DataFrame | None, envelopes: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """Items per category with gaps, from the latest category member pages."""
-    rows = extract(responses, "item_categories", per_date=False)
+    rows = _documents(responses, envelopes, "item_categories")
     counts = rows.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
     return neighbour_deltas(counts, "category").select("category", "n", "delta_next", "delta_prev")
 
 
-def tag_statistics_from_responses(responses: DataFrame) -> DataFrame:
+def tag_statistics_from_responses(
+    responses: DataFrame | None, envelopes: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """Items per tag with gaps, from the latest tag member pages."""
-    rows = extract(responses, "item_tags", per_date=False)
+    rows = _documents(responses, envelopes, "item_tags")
     counts = rows.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
     return neighbour_deltas(counts, "tag").select("tag", "n", "delta_next", "delta_prev")
 
 
-def metric_ranking_from_responses(responses: DataFrame) -> DataFrame:
+def metric_ranking_from_responses(
+    responses: DataFrame | None, envelopes: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """Items by the sum of ``base_stat`` in their latest detail document."""
-    rows = extract(responses, "item_metrics", per_date=False)
+    rows = _documents(responses, envelopes, "item_metrics")
     return rows.groupBy("item").agg(F.sum("value").cast("bigint").alias("total"))
 
 
-def category_cohort_matrix_from_responses(responses: DataFrame) -> DataFrame:
+def category_cohort_matrix_from_responses(
+    responses: DataFrame | None, envelopes: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """The category by cohort matrix from category, family and cohort documents."""
-    ic = extract(responses, "item_categories", per_date=False).select(
+    ic = _documents(responses, envelopes, "item_categories").select(
         F.col("item").alias("item_name"), F.col("category").alias("category_name")
     )
-    ifm = extract(responses, "item_families", per_date=False).select(F.col("item").alias("item_name"), "family_id")
-    cf = extract(responses, "cohort_families", per_date=False).select(
-        F.col("cohort").alias("cohort_name"), "family_id"
-    )
+    ifm = _documents(responses, envelopes, "item_families").select(F.col("item").alias("item_name"), "family_id")
+    cf = _documents(responses, envelopes, "cohort_families").select(F.col("cohort").alias("cohort_name"), "family_id")
     return weighted_matrix(ic, ifm, cf)
 
 
@@ -265,32 +291,25 @@ def extract_item_families_job(spark: SparkSession, root: str) -> DataFrame:
     return _extract_job(spark, root, "item_families", ["item", "family_id", "fetch_date"])
 
 
-def quarantine_unusable(spark: SparkSession, responses: DataFrame, names: list[str]) -> None:
-    """Keep the unusable responses of the given datasets' documents, with reasons."""
-    run = new_run_dir(spark, "quarantine")
-    for name in names:
-        quarantined(responses, name).write.parquet(f"{run}/{name}")
+def stored_envelopes(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
+    """Parse the response log once per dataset, keeping envelopes and quarantines."""
+    responses = read_table(spark, root, "api_responses")
+    run = new_run_dir(spark, "documents")
+    return {name: stored_envelope(spark, responses, name, f"{run}/{name}") for name in names}
 
 
 def category_statistics_from_responses_job(spark: SparkSession, root: str) -> DataFrame:
-    responses = read_table(spark, root, "api_responses")
-    quarantine_unusable(spark, responses, ["item_categories"])
-    return category_statistics_from_responses(responses)
+    return category_statistics_from_responses(None, stored_envelopes(spark, root, ["item_categories"]))
 
 
 def tag_statistics_from_responses_job(spark: SparkSession, root: str) -> DataFrame:
-    responses = read_table(spark, root, "api_responses")
-    quarantine_unusable(spark, responses, ["item_tags"])
-    return tag_statistics_from_responses(responses)
+    return tag_statistics_from_responses(None, stored_envelopes(spark, root, ["item_tags"]))
 
 
 def metric_ranking_from_responses_job(spark: SparkSession, root: str) -> DataFrame:
-    responses = read_table(spark, root, "api_responses")
-    quarantine_unusable(spark, responses, ["item_metrics"])
-    return metric_ranking_from_responses(responses)
+    return metric_ranking_from_responses(None, stored_envelopes(spark, root, ["item_metrics"]))
 
 
 def category_cohort_matrix_from_responses_job(spark: SparkSession, root: str) -> DataFrame:
-    responses = read_table(spark, root, "api_responses")
-    quarantine_unusable(spark, responses, ["item_categories", "item_families", "cohort_families"])
-    return category_cohort_matrix_from_responses(responses)
+    names = ["item_categories", "item_families", "cohort_families"]
+    return category_cohort_matrix_from_responses(None, stored_envelopes(spark, root, names))
