@@ -47,12 +47,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     The folder comes from ``spark.checkpoint.dir``.  On a cluster that setting
     must name shared storage, since executors may be lost at any time and the
-    written state has to outlive them.  Only when the session has no such
-    setting (a local run or a test) a fresh local folder is created and set.
+    written state has to outlive them.  Without the setting, a local session
+    (a test or a laptop run) gets a fresh local folder; any other session
+    fails rather than keep state on one machine's disk.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to shared storage before running jobs that write")
         root = tempfile.mkdtemp(prefix="strata-ckpt-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")
