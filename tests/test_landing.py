@@ -87,3 +87,33 @@ def test_restart_redoes_an_uncommitted_batch(spark, tmp_path):
         ("item_tags/2026-01-02/b.csv", 2),
     ]
     assert again.staging_table("stg_item_tags").count() == 3
+
+
+def test_round_trip_keeps_awkward_values(spark, tmp_path):
+    # Values made up for the test: outer spaces, quotes, commas, a line break, accents, an empty string.
+    values = [(" pad ", 'say "hi"'), ("a,b", "line\nbreak"), ("Bérenka", "é"), ("", None), ('"', ",")]
+    df = spark.createDataFrame(values, "item_name string, category_name string")
+    got = ingest.landing_roundtrip(spark, df, str(tmp_path / "landed"))
+    want = [(a if a != "" else None, b if b != "" else None) for a, b in values]
+    def key(t):
+        return (t[0] or "", t[1] or "")
+
+    assert sorted((tuple(r) for r in got.collect()), key=key) == sorted(want, key=key)
+
+
+def test_audit_reads_the_date_of_either_delivery_layout(spark):
+    from strata.plans.audit import file_load_audit
+
+    # Staged rows made up for the test, from an extractor folder and a hand-named folder.
+    rows = [
+        ("x", "t", "item_tags/fetch_date=2026-09-02/part-0.csv", "2026-09-02 05:00:00"),
+        ("y", "t", "item_tags/2026-10-01/manual-fix.csv", "2026-11-25 04:00:00"),
+    ]
+    df = spark.createDataFrame(rows, "item_name string, tag_name string, filename string, modify_date string").selectExpr(
+        "item_name", "tag_name", "filename", "'LOADER' AS editor", "CAST(modify_date AS TIMESTAMP) AS modify_date"
+    )
+    got = {r.filename: (str(r.folder_date), r.late) for r in file_load_audit("stg_item_tags", df).collect()}
+    assert got == {
+        "item_tags/fetch_date=2026-09-02/part-0.csv": ("2026-09-02", False),
+        "item_tags/2026-10-01/manual-fix.csv": ("2026-10-01", True),
+    }
