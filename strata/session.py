@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -34,6 +35,11 @@ def build_session(master: str | None = None, app_name: str = "strata") -> SparkS
     )
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            # Local runs: a few partitions per core (streaming state keeps this count).
+            cores = master[len("local[") : -1] if master.startswith("local[") else "1"
+            n = (os.cpu_count() or 4) if cores in ("*", "") else int(cores.split(",")[0])
+            builder = builder.config("spark.sql.shuffle.partitions", str(2 * n))
     return builder.getOrCreate()
 
 
