@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from strata.functions.csvtext import csv_field_count, csv_fields
 from strata.plans import ingest
@@ -117,3 +119,26 @@ def test_audit_reads_the_date_of_either_delivery_layout(spark):
         "item_tags/fetch_date=2026-09-02/part-0.csv": ("2026-09-02", False),
         "item_tags/2026-10-01/manual-fix.csv": ("2026-10-01", True),
     }
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(
+        st.lists(st.text(alphabet=st.sampled_from(list('ab ,"é;x1')), max_size=6), min_size=1, max_size=5),
+        min_size=1,
+        max_size=20,
+    )
+)
+def test_split_inverts_a_standard_csv_writer(spark, records):
+    import csv
+    import io
+
+    lines = []
+    for fields in records:
+        buf = io.StringIO()
+        csv.writer(buf, quoting=csv.QUOTE_MINIMAL, lineterminator="").writerow(fields)
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = {r.i: r.f for r in df.select("i", csv_fields("line").alias("f")).collect()}
+    for i, fields in enumerate(records):
+        assert got[i] == [f if f != "" else None for f in fields], (lines[i], got[i])
