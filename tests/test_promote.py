@@ -61,3 +61,14 @@ def test_a_replayed_batch_adds_nothing(spark, tmp_path):
     p.write_batch(rows, 0)
     p.commit(rows, 0)
     assert sorted(tuple(r) for r in p.table().collect()) == [("x", "t"), ("y", None)]
+
+
+def test_global_mode_matches_rows_with_a_null_first_column(spark, tmp_path):
+    # The same made-up pair with a NULL item arrives in two deliveries.
+    first = _staged(spark, [(None, "t", "item_tags/d1/a.csv")])
+    second = _staged(spark, [(None, "t", "item_tags/d2/a.csv"), (None, None, "item_tags/d2/a.csv")])
+    p = promote.Promoter(spark, str(tmp_path), promote.WAREHOUSE["item_tags"], "global")
+    p.run(first)
+    p.run(first.unionByName(second))
+    got = sorted(((r.item_name, r.tag_name) for r in p.table().collect()), key=lambda t: t[1] or "")
+    assert got == [(None, None), (None, "t")]
