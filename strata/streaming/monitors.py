@@ -92,14 +92,16 @@ def track_fetch_outcomes(
 # ---------------------------------------------------------------- cohort count log
 
 
-def cohort_count_state(responses: DataFrame, listing_url: str = COHORT_LISTING_URL) -> DataFrame:
+def cohort_count_state(
+    responses: DataFrame, listing_url: str = COHORT_LISTING_URL, lateness: str | None = None
+) -> DataFrame:
     """Per UTC date the latest usable cohort listing fetch (count and listed)."""
     fetches = responses.filter(F.col("request_url") == listing_url)
     env = with_envelope(fetches, (LISTING,), elements=False)
-    day = env.withColumn("check_date", utc_date("requested_at"))
+    day_df, day = _day_key(env, lateness, "check_date")
     ok = ~F.col("reason").isin("failed", "malformed")
     return (
-        day.groupBy("check_date")
+        day_df.groupBy(day)
         .agg(
             F.max_by(
                 F.struct(F.col("doc_count").alias("cohort_count"), F.col("n_elements").alias("listed")),
@@ -111,11 +113,14 @@ def cohort_count_state(responses: DataFrame, listing_url: str = COHORT_LISTING_U
     )
 
 
-def maintain_cohort_count_log(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
+def maintain_cohort_count_log(
+    spark: SparkSession, responses: DataFrame, root: str, lateness: str | None = None
+) -> DataFrame:
     """Keep the daily log table current: each changed date's partition is replaced."""
     log = f"{root}/log"
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = _day_column(batch, "check_date" if lateness is not None else None)
         rows = batch.select("check_date", "latest.cohort_count", "latest.listed")
         (
             rows.write.mode("overwrite")
@@ -124,7 +129,7 @@ def maintain_cohort_count_log(spark: SparkSession, responses: DataFrame, root: s
             .parquet(log)
         )
 
-    run_available(_start(cohort_count_state(responses), process, f"{root}/checkpoint"))
+    run_available(_start(cohort_count_state(responses, lateness=lateness), process, f"{root}/checkpoint"))
     out = spark.read.parquet(log)
     return out.select(
         F.col("check_date").cast("date"), F.col("cohort_count").cast("bigint"), F.col("listed").cast("bigint")

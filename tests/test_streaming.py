@@ -144,3 +144,11 @@ def test_outcomes_with_a_lateness_bound_match_on_ordered_input(spark, tmp_path):
     job_root = str(tmp_path / "outcomes")
     got = monitors.track_fetch_outcomes(spark, stream_table(spark, root, "api_responses"), job_root, lateness="2 days")
     assert_same_rows(got, duckdb_rows(root, reference_sql("fetch_outcomes")))
+
+
+def test_cohort_log_with_a_lateness_bound_matches_on_ordered_input(spark, tmp_path):
+    root = sf_dir("sf0.01")
+    got = monitors.maintain_cohort_count_log(
+        spark, stream_table(spark, root, "api_responses"), str(tmp_path / "log"), lateness="2 days"
+    )
+    assert_same_rows(got, duckdb_rows(root, reference_sql("cohort_count_check")))
