@@ -273,3 +273,8 @@ def link_orphans_job(spark: SparkSession, root: str) -> DataFrame:
 def category_membership_changes_job(spark: SparkSession, root: str) -> DataFrame:
     """Items whose categories differ from their previous delivery, with those added and removed."""
     return membership_changes(read_table(spark, root, "stg_item_categories"), "item_name", "category_name")
+
+
+def tag_membership_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Items whose tags differ from their previous delivery, with those added and removed."""
+    return membership_changes(read_table(spark, root, "stg_item_tags"), "item_name", "tag_name")

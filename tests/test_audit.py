@@ -19,6 +19,7 @@ AUDIT_JOBS = {
         "distinct_family_urls",
         "link_orphans",
         "category_membership_changes",
+        "tag_membership_changes",
     ]
 }
 
