@@ -3,7 +3,8 @@
 The package turns a log of REST responses into flat link tables, lands them as
 CSV, loads landed files into audited staging tables, promotes staged rows into
 typed warehouse tables and builds reporting marts on top of them.  Every step
-is a DataFrame or Structured Streaming job; nothing is collected to the driver.
+is a DataFrame or Structured Streaming job; no table's rows pass through the
+driver, which only reads small bookkeeping such as batch ids.
 
 Layout:
 
