@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job over a folder of <table>.parquet files")
     run.add_argument("job")
     run.add_argument("folder")
-    run.add_argument("--out", help="write the result here as Parquet")
+    run.add_argument("--out", help="write the result here as Parquet (the folder must not exist)")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default: from spark-submit")
     args = parser.parse_args(argv)
@@ -67,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     result = registry[args.job][0](spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.out and not args.show:

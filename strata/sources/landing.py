@@ -88,11 +88,12 @@ def land_csv(
 ) -> None:
     """Write ``columns`` under the names in ``header`` as CSV with a header line.
 
-    With ``partition_col`` each value becomes its own delivery folder.
+    With ``partition_col`` each value becomes its own delivery folder.  The
+    target folder must not exist yet: landing never replaces files.
     """
     cols = [F.col(c).cast("string").alias(h) for c, h in zip(columns, header, strict=True)]
     writer_df = df.select(*cols, *([F.col(partition_col)] if partition_col else []))
-    writer = writer_df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
+    writer = writer_df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.csv(path)
@@ -127,7 +128,7 @@ def is_landed_csv(file_path: Column | str = "file_path") -> Column:
     return col.endswith(".csv")
 
 
-def is_data_line(lines: DataFrame | None = None) -> Column:
+def is_data_line() -> Column:
     """Lines after the header that are not empty."""
     return (F.col("line_no") > 1) & (F.col("line") != "")
 

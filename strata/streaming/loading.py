@@ -2,8 +2,8 @@
 
 * ``auto_ingest`` watches one dataset folder of the landing area and appends
   each new CSV file to its staging table, bound by position and stamped with
-  the file, the loading user and the load time.  ``clean`` may archive or
-  delete processed files (Spark's ``cleanSource``).
+  the file, the loading user and the load time.  Landed files are never moved
+  or removed; the cleanup-candidates report lists the ones safe to remove.
 * ``ingest_line_stream`` does the same for the line log of landed files.
 * ``promote_stream`` reads a staging table as a change stream and promotes
   each micro-batch (see ``plans.promote``), using Spark's batch id for the
@@ -39,8 +39,6 @@ def auto_ingest(
     dataset: str,
     staging_path: str,
     checkpoint: str,
-    clean: str | None = None,
-    archive_dir: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append each new landed CSV file of ``dataset`` to its staging table.
@@ -52,10 +50,6 @@ def auto_ingest(
     target = STAGING_TARGETS[dataset]
     schema = ", ".join(f"`{c}` string" for c in target.columns)
     reader = spark.readStream.options(**CSV_READ_OPTIONS).option("pathGlobFilter", "*.csv").schema(schema)
-    if clean in ("archive", "delete"):
-        reader = reader.option("cleanSource", clean)
-        if clean == "archive":
-            reader = reader.option("sourceArchiveDir", archive_dir)
     files = reader.csv(f"{landing_root}/{dataset}/*")
     stamped = files.select(
         *target.columns,
