@@ -57,7 +57,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     (a test or a laptop run) gets a fresh local folder; any other session
     fails rather than keep state on one machine's disk.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a Spark Connect session has no SparkContext
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to shared storage before running jobs that write") from None
+        return root.rstrip("/")
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):

@@ -12,6 +12,7 @@ and the current table is the latest batch's row per key.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,7 +33,11 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
+    """Whether ``path`` is a folder, asked of the Hadoop file system it lives on."""
+    try:
+        jvm = spark.sparkContext._jvm
+    except Exception:  # a Spark Connect session: only local paths can be checked here
+        return os.path.isdir(path.removeprefix("file:"))
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.getFileStatus(hpath).isDirectory()
