@@ -27,6 +27,7 @@ from strata.sources.landing import STAGING_TARGETS
 from strata.streaming.loading import auto_ingest, promote_stream
 from strata.streaming.sources import run_available
 
+
 def _suffix() -> str:
     return uuid.uuid4().hex[:10]
 
