@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.session import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-SYMBOLS = "#*$%&|<>"
+SYMBOL = r"[#*$%&|<>]"
 #: Fewer words than this fail a document.
 LEAST_WORDS = 50
 #: A document fails if a larger share of its words lies in repeated windows.
@@ -27,7 +27,7 @@ LOST_SHARE = 0.5
 NAVIGATION = r"(^|\s)(\||»|›|·|•|::|/)(?=\s|$)"
 #: Phrases of notices around the text, looked for in lines of at most 40 words.
 BOILERPLATE = (
-    r"(?i)(lorem ipsum|all rights reserved|enable javascript|javascript is disabled|accept (all )?cookies|use of cookies"
+    r"(?i)\b(lorem ipsum|all rights reserved|enable javascript|javascript is disabled|accept (all )?cookies|use of cookies"
     r"|cookie policy|privacy policy|terms of (use|service)|sign (in|up) to|log in to|subscribe to our|share (this )?on|click here)"
 )
 #: Words closed by symbols or by several exclamation or question marks.
@@ -51,12 +51,8 @@ def repeated_window_words(words: Column) -> Column:
     """
 
     def marked(windows: Column) -> Column:
-        last = F.size(windows)
-
-        def repeats(window: Column, i: Column) -> Column:
-            before = (i > 0) & (F.get(windows, i - 1)["hash"] == window["hash"])
-            after = (i + 1 < last) & (F.get(windows, i + 1)["hash"] == window["hash"])
-            return F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))
+        def repeats(window: Column, i: Column) -> Column:  # beyond the ends, get() is NULL, which is no match
+            return (F.get(windows, i - 1)["hash"] == window["hash"]) | (F.get(windows, i + 1)["hash"] == window["hash"])
 
         return F.sort_array(F.transform(F.filter(windows, repeats), lambda w: w["at"]))
 
@@ -104,21 +100,23 @@ def clean_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     and empty texts have no words, so they fail; their ``cleaned`` is empty.
     Other columns are ignored, and repeated rows are judged alike.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    source = docs.select(F.col(id_column).alias("id"), text.alias("text"))
+    source = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     good = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~line_fails(line)), "\n")
-    counted = source.select(
-        F.col("id").alias(id_column),
-        good.alias("cleaned"),
-        F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"),
-        F.length(F.translate("text", " \t\n\x0b\f\r", "")).cast("long").alias("word_chars"),
-        (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        repeated_lines(F.col("text")).alias("n_dup_lines"),
-        repeated_window_words(words_of(F.col("text"))).alias("n_repeat_words"),
-    )
-    lost = F.col("n_words") - F.regexp_count("cleaned", F.lit(WORD))
+
+    def count(words: Column) -> Column:
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            repeated_window_words(words).alias("n_repeat_words"),
+        )
+
+    symbols = F.length("text") - F.length(F.regexp_replace("text", SYMBOL, ""))
+    left = let(good, lambda text: F.struct(text.alias("cleaned"), F.regexp_count(text, F.lit(WORD)).alias("n_left")))
+    counts = source.select("id", let(words_of(F.col("text")), count).alias("counts"), symbols.cast("long").alias("n_symbols"), repeated_lines(F.col("text")).alias("n_dup_lines"), left.alias("left"))
+    counted = counts.select(F.col("id").alias(id_column), "left.cleaned", "counts.*", "n_symbols", "n_dup_lines", "left.n_left")
+    lost = F.col("n_words") - F.col("n_left")
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > REPEATED_SHARE * F.col("n_words"))
-    judged = counted.withColumn("n_lost_words", lost).withColumn("base_failed", failed)
+    judged = counted.withColumn("n_lost_words", lost).withColumn("base_failed", failed).drop("n_left")
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("n_lost_words") <= LOST_SHARE * F.col("n_words")))
 
 
