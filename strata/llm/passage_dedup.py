@@ -117,7 +117,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
     shared = cut.groupBy("digest").agg(F.min(rank).alias("first"), F.min("row").alias("low"), F.max("row").alias("high"))
     shared = shared.where("low <> high").select("digest", F.col("first.row").alias("first_row"), F.col("first.id").alias("first_id"))
-    found = cut.join(shared, "digest")
+    found = cut.join(stored(shared, "digests"), "digest")
     ordered = Window.partitionBy("row").orderBy("start")
     fresh = F.coalesce(F.col("start") != F.lag("stop").over(ordered), F.lit(True))
     runs = found.withColumn("fresh", fresh.cast("int")).withColumn("run", F.sum("fresh").over(ordered))
