@@ -2,6 +2,7 @@
 
 A field is either a double-quoted run, in which commas are data and a doubled
 quote stands for one quote, or any run of characters up to the next comma.
+A quoted run followed by more text is not a quoted field and is kept as written.
 The line is read with one comma put in front of it, so that every field is
 exactly one match of "a comma, then a field": empty fields are kept (``,3``
 has two fields) and no field is invented at the end of the line.
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?![^,])|[^,]*)'
 
 
 def _c(col: Column | str) -> Column:

@@ -15,7 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
-JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+JSON_OPTIONS = {
+    "columnNameOfCorruptRecord": CORRUPT,
+    "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -68,6 +73,18 @@ def _route(payloads: tuple[Payload, ...], pick) -> Column:
     return out
 
 
+def _alone(body: Column) -> Column:
+    """One value and nothing behind it: a parser stops after the first value."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+
+
+def _parses(body: Column) -> Column:
+    """Strict JSON of any type; wrapped, so that it need not be an object."""
+    wrapped = F.concat(F.lit('{"v":'), body, F.lit("}"))
+    probe = F.from_json(wrapped, f"v string, `{CORRUPT}` string", JSON_OPTIONS)
+    return F.coalesce(probe.isNotNull() & probe[CORRUPT].isNull(), F.lit(False))
+
+
 def with_envelope(
     df: DataFrame,
     payloads: tuple[Payload, ...] = ALL_PAYLOADS,
@@ -92,7 +109,7 @@ def with_envelope(
     doc = F.col("__doc")
     typed_ok = doc.isNotNull() & doc[CORRUPT].isNull()
     # Only bodies the typed parse rejected are read a second time.
-    valid = typed_ok | F.get_json_object(F.col("body"), "$").isNotNull()
+    valid = _alone(F.col("body")) & (typed_ok | _parses(F.col("body")))
     raw_array = _route(payloads, lambda p: F.get_json_object(F.col("body"), f"$.{p.field}"))
     parsed = parsed.withColumns(
         {
@@ -152,8 +169,4 @@ def usable(df: DataFrame) -> DataFrame:
 def is_valid_json(body: Column | str) -> Column:
     """True when the text is one valid JSON value (NULL and empty text are not)."""
     b = F.col(body) if isinstance(body, str) else body
-    probe = F.from_json(b, f"`{CORRUPT}` string", JSON_OPTIONS)
-    return F.coalesce(
-        (probe.isNotNull() & probe[CORRUPT].isNull()) | F.get_json_object(b, "$").isNotNull(),
-        F.lit(False),
-    )
+    return F.coalesce(_alone(b) & _parses(b), F.lit(False))

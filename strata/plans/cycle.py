@@ -25,7 +25,7 @@ from strata.session import new_run_dir, read_table, run_side_by_side
 from strata.sources.catalog import publish_view, refresh, register_table
 from strata.sources.landing import STAGING_TARGETS
 from strata.streaming.loading import auto_ingest, promote_stream
-from strata.streaming.sources import run_available
+from strata.streaming.sources import ANY_AGE, run_available
 
 
 def _suffix() -> str:
@@ -139,7 +139,7 @@ def catalog_refresh(spark: SparkSession, responses: DataFrame, root: str) -> Dat
     for name, spec in WAREHOUSE.items():
         path = staging_paths[spec.staging]
         promoter = Promoter(spark, f"{root}/warehouse/{name}", spec, "batch")
-        changes = spark.readStream.schema(spark.read.parquet(path).schema).parquet(path).drop("dataset", "batch_id")
+        changes = spark.readStream.options(**ANY_AGE).schema(spark.read.parquet(path).schema).parquet(path).drop("dataset", "batch_id")
         promotions.append(promote_stream(changes, promoter, f"{root}/checkpoints/promote-{name}"))
         warehouse[name] = promoter
     for query in promotions:

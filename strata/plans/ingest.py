@@ -25,11 +25,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from strata.functions.numbers import integer_text
 from strata.operators.dedup import dataset_of
-from strata.session import new_run_dir, read_table, run_side_by_side
+from strata.session import new_run_dir, read_state, read_table, run_side_by_side
 from strata.sources.landing import (
     MAX_FIELDS,
     STAGING_TABLES,
@@ -47,6 +46,10 @@ from strata.sources.landing import (
 )
 
 OUTPUT_COLUMNS = ["target", "filename", "line_no", "f1", "f2", "f3", "f4", "editor", "modify_date"]
+ROWS_SCHEMA = (
+    "target string, dataset string, filename string, line_no bigint, f1 string, f2 string, f3 string, f4 string,"
+    " bad_field string, editor string, modify_date timestamp, batch_id int"
+)
 
 
 def _bad_integer_field() -> F.Column:
@@ -114,10 +117,7 @@ def read_staging_table(spark: SparkSession, root: str, table: str) -> DataFrame:
         [f"`{c}` {'bigint' if c in target.integer_columns else 'string'}" for c in target.columns]
         + ["filename string", "editor string", "modify_date timestamp"]
     )
-    try:
-        return spark.read.parquet(f"{root}/staging/{table}").select(*[c.split(" ")[0].strip("`") for c in schema.split(", ")])
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return read_state(spark, f"{root}/staging/{table}", schema)
 
 
 class LineIngestor:
@@ -136,17 +136,11 @@ class LineIngestor:
 
     # -- state
     def _ids(self, name: str) -> list[int]:
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/{name}").select("batch_id").distinct().collect()
-        except AnalysisException:
-            return []
+        rows = read_state(self.spark, f"{self.root}/{name}", "batch_id int").distinct().collect()
         return sorted(int(r.batch_id) for r in rows)
 
-    def _intents(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/intents")
-        except AnalysisException:
-            return None
+    def _intents(self) -> DataFrame:
+        return read_state(self.spark, f"{self.root}/intents", "file_path string, batch_id int")
 
     def _write_partition(self, df: DataFrame, name: str) -> None:
         (
@@ -170,10 +164,7 @@ class LineIngestor:
             files = files.join(
                 staged_filenames(self.known).withColumnRenamed("filename", "file_path"), "file_path", "left_anti"
             )
-        intents = self._intents()
-        if intents is not None:
-            files = files.join(intents.select("file_path"), "file_path", "left_anti")
-        return files
+        return files.join(self._intents().select("file_path"), "file_path", "left_anti")
 
     # -- one run
     def run(self, lines: DataFrame, max_files: int | None = None) -> int | None:
@@ -198,7 +189,7 @@ class LineIngestor:
             {"editor": F.current_user(), "modify_date": F.current_timestamp(), "batch_id": F.lit(batch)}
         )
         self._write_partition(rows, "rows")
-        write_staging_tables(self.spark.read.parquet(f"{self.root}/rows").filter(F.col("batch_id") == batch), self.root)
+        write_staging_tables(read_state(self.spark, f"{self.root}/rows", ROWS_SCHEMA).filter(F.col("batch_id") == batch), self.root)
         self._write_partition(
             self.spark.range(1).select(F.lit(batch).alias("batch_id"), F.current_timestamp().alias("committed_at")),
             "commits",
@@ -208,7 +199,7 @@ class LineIngestor:
     # -- reading the result
     def rows(self, batches: list[int] | None = None) -> DataFrame:
         """Loaded lines (all batches, or the given ones) in the output layout."""
-        df = self.spark.read.parquet(f"{self.root}/rows")
+        df = read_state(self.spark, f"{self.root}/rows", ROWS_SCHEMA)
         if batches is not None:
             df = df.filter(F.col("batch_id").isin(*batches))
         return df.select(*OUTPUT_COLUMNS)
@@ -219,7 +210,8 @@ class LineIngestor:
 
     def quarantine(self) -> DataFrame:
         """Lines kept out of staging because a whole-number field failed."""
-        return self.spark.read.parquet(f"{self.root}/quarantine").drop("batch_id")
+        schema = ", ".join(c for c in ROWS_SCHEMA.split(", ") if not c.startswith("dataset"))
+        return read_state(self.spark, f"{self.root}/quarantine", schema).select(*OUTPUT_COLUMNS, "bad_field")
 
 
 # ---------------------------------------------------------------- CSV round trip

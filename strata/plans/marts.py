@@ -262,25 +262,16 @@ def matrix_join_losses(
 # ---------------------------------------------------------------- approximate
 
 
-def approx_tag_usage(item_tags: DataFrame, rsd: float = 0.01, exact_below: int = 20_000) -> DataFrame:
+def approx_tag_usage(item_tags: DataFrame) -> DataFrame:
     """Estimated distinct items per tag, within 5 % of the exact count.
 
-    Every tag first gets a HyperLogLog++ estimate; sketches merge map-side,
-    so a tag holding a large share of the rows costs one sketch per task.
-    With ``rsd=0.01`` a large tag's estimate is off by more than 5 % only
-    beyond six standard errors.  Small cardinalities are where the sketch's
-    error is a whole item out of a few dozen, so tags estimated below
-    ``exact_below`` are counted exactly, over their own rows only: the exact
-    pass never touches the large tags, which are the skewed ones.
-    NULL items are not counted.
+    One theta sketch per tag: it is exact up to its size of 16,384 items and off
+    by about 1 % beyond.  Sketches merge map-side, so a tag with a large share
+    of the rows costs one sketch per task.  NULL items are not counted.
     """
-    tag = F.col("tag_name").alias("tag")
-    estimates = item_tags.groupBy(tag).agg(F.approx_count_distinct("item_name", rsd).alias("est"))
-    small = estimates.filter(F.col("est") < exact_below).select(F.col("tag").alias("small_tag"))
-    small_rows = item_tags.join(small, item_tags["tag_name"].eqNullSafe(small["small_tag"]), "left_semi")
-    exact = small_rows.groupBy(F.col("tag_name").alias("exact_tag")).agg(F.count_distinct("item_name").alias("exact"))
-    joined = estimates.join(exact, estimates["tag"].eqNullSafe(exact["exact_tag"]), "left")
-    return joined.select("tag", F.coalesce(F.col("exact"), F.col("est")).cast("bigint").alias("items_est"))
+    item = F.when(F.col("item_name").isNotNull(), F.xxhash64("item_name"))
+    sketch = F.theta_sketch_agg(item, 14)
+    return item_tags.groupBy(F.col("tag_name").alias("tag")).agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("items_est"))
 
 
 def approx_tag_statistics_top10(item_tags: DataFrame) -> DataFrame:

@@ -24,11 +24,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from strata.functions.numbers import whole_number
 from strata.operators.dedup import dataset_of, delivery_of
-from strata.session import new_run_dir, read_table
+from strata.session import new_run_dir, path_exists, read_table
 
 
 @dataclass(frozen=True)
@@ -83,11 +82,12 @@ def _null_safe_anti(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFram
 class Promoter:
     """Promotion into one warehouse table kept under ``root``.
 
-    ``root/table`` holds the rows, partitioned by delivery and ``batch_id``
-    (and first by ``dataset`` for the name lists, one table per list), and
-    ``root/promoted`` the staged files already promoted.  Partitioning by
-    delivery lets the per-delivery comparison read only the deliveries of the
-    current batch: the semi-join on the delivery column is pruned at run time.
+    ``root/table`` holds the rows and ``root/promoted`` the staged files already
+    promoted.  In batch mode the rows are partitioned by delivery and
+    ``batch_id`` (and first by ``dataset`` for the name lists), so the comparison
+    reads only the deliveries of the current batch.  In global mode they are
+    partitioned by ``batch_id`` alone: a batch that is run again, perhaps with
+    more files, replaces all that its failed attempt wrote.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: WarehouseSpec, mode: str = "batch"):
@@ -100,14 +100,12 @@ class Promoter:
         return f"{self.root}/table"
 
     def _read(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return None
+        path = f"{self.root}/{name}"
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
     def _write_partition(self, df: DataFrame, name: str) -> None:
         parts = ["batch_id"]
-        if name == "table":
+        if name == "table" and self.mode == "batch":
             parts = ["dataset", "delivery", "batch_id"] if self.spec.split_by_dataset else ["delivery", "batch_id"]
         (
             df.write.mode("overwrite")
@@ -139,15 +137,11 @@ class Promoter:
         if stored is not None:
             earlier = stored.filter(F.col("batch_id") != batch)
             if self.mode == "batch":
-                deliveries = rows.select("delivery").distinct()
-                earlier = earlier.join(deliveries, "delivery", "left_semi")
+                # The names of the batch's deliveries are few; the scan skips all other partitions.
+                deliveries = [r.delivery for r in rows.select("delivery").distinct().collect()]
+                earlier = earlier.filter(F.col("delivery").isin(deliveries))
                 rows = _null_safe_anti(rows, earlier, ["delivery", *keys])
             else:
-                # Only stored rows that share the first column with a new row can
-                # match; the key set is small, so the stored side is filtered
-                # before it is shuffled for the anti-join.
-                probe = rows.select(F.col(keys[0]).alias("__probe")).distinct()
-                earlier = earlier.join(probe, earlier[keys[0]].eqNullSafe(probe["__probe"]), "left_semi")
                 rows = _null_safe_anti(rows, earlier, keys)
         self._write_partition(rows.withColumn("batch_id", F.lit(batch)), "table")
         return rows
@@ -265,19 +259,20 @@ def deliveries_in_load_order(staged: DataFrame) -> list[str]:
 
 
 def promote_replay_safe_job(spark: SparkSession, root: str) -> DataFrame:
-    """Promote item-tag deliveries one batch each, in load order, where the
-    second batch fails after writing and is run again before its commit."""
+    """Promote item-tag deliveries one batch each, in load order.
+
+    The second batch (the first, if there is only one) stops after writing, and
+    a new promoter resumes from the stored state."""
     staged = read_table(spark, root, "stg_item_tags")
-    promoter = Promoter(spark, new_run_dir(spark, "promote-replay"), WAREHOUSE["item_tags"], "batch")
-    for i, delivery in enumerate(deliveries_in_load_order(staged)):
-        changes = promoter.new_changes(staged.filter(delivery_of("filename") == delivery))
-        batch = promoter.next_batch()
-        promoter.write_batch(changes, batch)
-        if i == 1:
-            # The commit of this batch is lost; the batch runs again.
-            promoter.write_batch(changes, batch)
-        promoter.commit(changes, batch)
-    return promoter.table()
+    state, spec = new_run_dir(spark, "promote-replay"), WAREHOUSE["item_tags"]
+    deliveries = deliveries_in_load_order(staged)
+    for i, delivery in enumerate(deliveries):
+        arrived = staged.filter(F.col("filename").startswith(f"{delivery}/") & (delivery_of("filename") == delivery))
+        if i == min(1, len(deliveries) - 1):
+            stopped = Promoter(spark, state, spec, "batch")
+            stopped.write_batch(stopped.new_changes(arrived), stopped.next_batch())
+        Promoter(spark, state, spec, "batch").run(arrived)
+    return Promoter(spark, state, spec, "batch").table()
 
 
 CHANGES_SINCE = "2026-11-01T00:00:00Z"

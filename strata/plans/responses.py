@@ -26,7 +26,7 @@ from strata.functions.payloads import (
 )
 from strata.functions.timeparts import utc_date, utc_second
 from strata.functions.urls import url_id
-from strata.session import new_run_dir, read_table
+from strata.session import new_run_dir, read_state, read_table
 
 # The listing fetched every day to log how many cohorts the catalogue reports.
 COHORT_LISTING_URL = "https://catalog-api.invalid/v2/cohort"
@@ -205,7 +205,8 @@ def resume_item_fetch(
 
     backlog = item_fetch_backlog(responses).select("url")
     fetched = fetch_details(backlog, "url", transport=transport, attempts=attempts, delay=delay, workers=workers)
-    return as_response_log(fetched, "url", "item")
+    last_id = responses.agg(F.max("response_id")).first()[0]
+    return as_response_log(fetched, "url", "item", last_id=-1 if last_id is None else last_id)
 
 
 def usable_flagged(responses: DataFrame, payload) -> DataFrame:
@@ -258,6 +259,9 @@ def cohort_count_check(responses: DataFrame, listing_url: str = COHORT_LISTING_U
     )
 
 
+COUNT_LOG_SCHEMA = "cohort_count bigint, listed bigint, check_date date"
+
+
 def write_count_log(rows: DataFrame, path: str) -> None:
     """Write the day rows into the log table, replacing only the dates present."""
     (
@@ -269,7 +273,7 @@ def write_count_log(rows: DataFrame, path: str) -> None:
 
 
 def read_count_log(spark: SparkSession, path: str) -> DataFrame:
-    log = spark.read.parquet(path)
+    log = read_state(spark, path, COUNT_LOG_SCHEMA)
     return log.select(
         F.col("check_date").cast("date"), F.col("cohort_count").cast("bigint"), F.col("listed").cast("bigint")
     )

@@ -73,6 +73,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the Hadoop file system it lives on."""
+    try:
+        jvm = spark.sparkContext._jvm
+    except Exception:  # a Spark Connect session: only local paths can be checked here
+        return os.path.exists(path.removeprefix("file:"))
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of a job-owned table, none if nothing was written yet.
+
+    Only a missing path counts as "nothing yet"; any other failure is raised,
+    since taking it for an empty table would load everything again.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -20,6 +20,7 @@ of recorded responses (``url, status, body``, in attempt order).
 
 from __future__ import annotations
 
+import http.client
 import json
 import time
 import urllib.error
@@ -46,7 +47,7 @@ class HttpTransport:
                 return resp.status, resp.read().decode("utf-8"), None
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", "replace"), f"HTTP {err.code}"
-        except (TimeoutError, urllib.error.URLError) as err:
+        except (OSError, http.client.HTTPException) as err:  # timeouts and dropped connections
             return None, None, f"read timeout: {err}"
 
 
@@ -102,8 +103,8 @@ def fetch_with_retry(transport, url: str, attempts: int, delay: float) -> list[t
 
 
 class _PageRange(InputPartition):
-    def __init__(self, offset: int, limit: int):
-        self.offset, self.limit = offset, limit
+    def __init__(self, offsets: list[int]):
+        self.offsets = offsets
 
 
 class ListingReader(DataSourceReader):
@@ -124,20 +125,18 @@ class ListingReader(DataSourceReader):
         if status != 200:
             raise RuntimeError(f"listing {self.url} failed with status {status}")
         count = int(json.loads(body)["count"])
-        pages = [_PageRange(o, self.page_size) for o in range(0, count, self.page_size)]
-        return pages or [_PageRange(0, 0)]
+        offsets = list(range(0, count, self.page_size))
+        return [_PageRange(offsets[i :: self.max_pages]) for i in range(min(self.max_pages, len(offsets)))] or [_PageRange([])]
 
     def read(self, partition: _PageRange) -> Iterator[tuple]:
-        if partition.limit == 0:
-            return
         transport = make_transport(self.transport)
-        url = self._page_url(partition.offset, partition.limit)
-        tries = fetch_with_retry(transport, url, self.attempts, self.delay)
-        last = tries[-1]
-        if last[2] != 200:
-            raise RuntimeError(f"listing page {url} failed with status {last[2]}")
-        for result in json.loads(last[3]).get("results", []):
-            yield result.get("name"), result.get("url")
+        for offset in partition.offsets:
+            url = self._page_url(offset, self.page_size)
+            last = fetch_with_retry(transport, url, self.attempts, self.delay)[-1]
+            if last[2] != 200:
+                raise RuntimeError(f"listing page {url} failed with status {last[2]}")
+            for result in json.loads(last[3]).get("results", []):
+                yield result.get("name"), result.get("url")
 
 
 class ListingSource(DataSource):
@@ -202,10 +201,10 @@ def fetch_details(
     return df.join(fetched, url_col)
 
 
-def as_response_log(fetched: DataFrame, url_col: str, endpoint: str, kind: str = "detail") -> DataFrame:
-    """Give fetched attempts the response-log columns, with a unique id each."""
+def as_response_log(fetched: DataFrame, url_col: str, endpoint: str, kind: str = "detail", last_id: int = -1) -> DataFrame:
+    """Give fetched attempts the response-log columns, with unique ids above ``last_id``."""
     return fetched.select(
-        F.monotonically_increasing_id().alias("response_id"),
+        (F.monotonically_increasing_id() + last_id + 1).alias("response_id"),
         F.lit(endpoint).alias("endpoint"),
         F.lit(kind).alias("kind"),
         F.col(url_col).alias("request_url"),

@@ -18,14 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from strata.functions.numbers import integer_text
-from strata.plans.ingest import OUTPUT_COLUMNS, known_staging, read_staging_table, staged_rows, write_staging_tables
+from strata.operators.dedup import dataset_of
+from strata.plans.ingest import OUTPUT_COLUMNS, ROWS_SCHEMA, known_staging, read_staging_table, staged_rows, write_staging_tables
 from strata.plans.promote import WAREHOUSE, Promoter
-from strata.session import new_run_dir
-from strata.sources.landing import CSV_READ_OPTIONS, STAGING_TARGETS, route_files, staged_filenames
-from strata.streaming.sources import run_available, stream_table, write_batch_partition
+from strata.session import new_run_dir, read_state
+from strata.sources.landing import CSV_READ_OPTIONS, STAGING_TARGETS, is_landed_csv, staged_filenames, target_of
+from strata.streaming.sources import ANY_AGE, run_available, stream_table, write_batch_partition
 
 
 def _relative_path(file_path: F.Column, dataset: str) -> F.Column:
@@ -49,7 +49,7 @@ def auto_ingest(
     """
     target = STAGING_TARGETS[dataset]
     schema = ", ".join(f"`{c}` string" for c in target.columns)
-    reader = spark.readStream.options(**CSV_READ_OPTIONS).option("pathGlobFilter", "*.csv").schema(schema)
+    reader = spark.readStream.options(**CSV_READ_OPTIONS, **ANY_AGE).option("pathGlobFilter", "*.csv").schema(schema)
     files = reader.csv(f"{landing_root}/{dataset}/*")
     stamped = files.select(
         *target.columns,
@@ -90,34 +90,32 @@ def auto_ingest(
 class LineStreamIngest:
     """Micro-batch ingestion of the line log; see ``plans.ingest``.
 
-    Within a micro-batch, lines are grouped into whole files.  A file whose
-    exact path is staged already, or was loaded by an earlier micro-batch, is
-    skipped; the batch's own earlier attempt is left out of that test, so a
-    replayed batch loads the same files again into the same partition.
+    A file whose exact path is staged already is skipped.  Of other files, each
+    line loads once, whichever micro-batch brings it, so a file may arrive in
+    parts.  The batch's own earlier attempt is left out of that test, so a
+    replayed batch loads the same lines again into the same partition.
     """
 
     def __init__(self, spark: SparkSession, root: str, known: dict[str, DataFrame] | None = None):
         self.spark, self.root, self.known = spark, root, known or {}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        files = route_files(batch).filter("accepted").select("file_path")
+        files = batch.filter(is_landed_csv() & target_of(dataset_of("file_path")).isNotNull()).select("file_path").distinct()
         if self.known:
             staged = staged_filenames(self.known).withColumnRenamed("filename", "file_path")
             files = files.join(staged, "file_path", "left_anti")
-        try:
-            earlier = self.spark.read.parquet(f"{self.root}/rows").filter(F.col("batch_id") != batch_id)
-            files = files.join(earlier.select(F.col("filename").alias("file_path")).distinct(), "file_path", "left_anti")
-        except AnalysisException:
-            pass
-        rows = staged_rows(batch, files).withColumns(
+        earlier = read_state(self.spark, f"{self.root}/rows", ROWS_SCHEMA).filter(F.col("batch_id") != batch_id)
+        seen = earlier.select(F.col("filename").alias("file_path"), "line_no")
+        fresh = batch.join(seen, ["file_path", "line_no"], "left_anti")
+        rows = staged_rows(fresh, files).withColumns(
             {"editor": F.current_user(), "modify_date": F.current_timestamp()}
         )
         write_batch_partition(rows, f"{self.root}/rows", batch_id)
-        stored = self.spark.read.parquet(f"{self.root}/rows").filter(F.col("batch_id") == batch_id)
+        stored = read_state(self.spark, f"{self.root}/rows", ROWS_SCHEMA).filter(F.col("batch_id") == batch_id)
         write_staging_tables(stored, self.root)
 
     def rows(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/rows").select(*OUTPUT_COLUMNS)
+        return read_state(self.spark, f"{self.root}/rows", ROWS_SCHEMA).select(*OUTPUT_COLUMNS)
 
     def staging_table(self, table: str) -> DataFrame:
         return read_staging_table(self.spark, self.root, table)

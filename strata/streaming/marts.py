@@ -13,11 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from strata.operators.deltas import neighbour_deltas
 from strata.plans.promote import WAREHOUSE, Promoter
-from strata.session import new_run_dir
+from strata.session import new_run_dir, path_exists
 from strata.streaming.sources import run_available, stream_table, write_batch_partition
 
 
@@ -27,10 +26,9 @@ class TagStatisticsStream:
         self.promoter = Promoter(spark, f"{root}/warehouse", WAREHOUSE["item_tags"], "batch")
 
     def _previous_counts(self, batch_id: int) -> DataFrame | None:
-        try:
-            counts = self.spark.read.parquet(f"{self.root}/counts")
-        except AnalysisException:
+        if not path_exists(self.spark, f"{self.root}/counts"):
             return None
+        counts = self.spark.read.parquet(f"{self.root}/counts")
         earlier = counts.filter(F.col("batch_id") < batch_id)
         top = earlier.agg(F.max("batch_id")).first()[0]
         if top is None:

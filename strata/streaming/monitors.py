@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions.payloads import LISTING, TAG, payload_filter, usable, with_envelope
 from strata.functions.timeparts import utc_date
 from strata.plans.extract import DATASETS
-from strata.plans.responses import COHORT_LISTING_URL, latest_per
+from strata.plans.responses import COHORT_LISTING_URL, latest_per, read_count_log
 from strata.session import new_run_dir
 from strata.streaming.sources import latest_by_key, run_available, stream_table, write_batch_partition
 
@@ -34,27 +34,9 @@ def _start(df: DataFrame, process, checkpoint: str, mode: str = "update"):
 # ---------------------------------------------------------------- request outcomes
 
 
-def _day_key(responses: DataFrame, lateness: str | None, name: str):
-    """Group key of the UTC day of ``requested_at``.
-
-    With ``lateness`` (for example ``"2 days"``) the day is an event-time window
-    under a watermark, so the state of days older than the bound is dropped and
-    responses arriving later than that are ignored.  Without it every day keeps
-    its state, which is exact for any arrival order.
-    """
-    if lateness is None:
-        return responses, utc_date("requested_at").alias(name)
-    return responses.withWatermark("requested_at", lateness), F.window("requested_at", "1 day").alias("__day")
-
-
-def _day_column(df: DataFrame, name: str | None) -> DataFrame:
-    return df if name is None else df.withColumn(name, utc_date(F.col("__day.start"))).drop("__day")
-
-
-def fetch_outcome_state(responses: DataFrame, lateness: str | None = None) -> DataFrame:
+def fetch_outcome_state(responses: DataFrame) -> DataFrame:
     """Streaming aggregation of attempts per request URL and UTC date."""
-    req, day = _day_key(responses, lateness, "request_date")
-    return req.groupBy("request_url", day).agg(
+    return responses.groupBy("request_url", utc_date("requested_at").alias("request_date")).agg(
         F.max("endpoint").alias("endpoint"),
         F.count(F.lit(1)).alias("attempts"),
         F.max(F.coalesce(F.col("status") == 200, F.lit(False))).alias("succeeded"),
@@ -65,16 +47,15 @@ def fetch_outcome_state(responses: DataFrame, lateness: str | None = None) -> Da
 
 
 def track_fetch_outcomes(
-    spark: SparkSession, responses: DataFrame, root: str, lateness: str | None = None
+    spark: SparkSession, responses: DataFrame, root: str
 ) -> DataFrame:
     """Run the outcome monitor to the end of the available input; return the table."""
     log = f"{root}/outcomes"
-    windowed = lateness is not None
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(_day_column(batch, "request_date" if windowed else None), log, batch_id)
+        write_batch_partition(batch, log, batch_id)
 
-    run_available(_start(fetch_outcome_state(responses, lateness), process, f"{root}/checkpoint"))
+    run_available(_start(fetch_outcome_state(responses), process, f"{root}/checkpoint"))
     current = latest_by_key(spark, log, ["request_url", "request_date"])
     return current.select(
         "request_url",
@@ -93,15 +74,14 @@ def track_fetch_outcomes(
 
 
 def cohort_count_state(
-    responses: DataFrame, listing_url: str = COHORT_LISTING_URL, lateness: str | None = None
+    responses: DataFrame, listing_url: str = COHORT_LISTING_URL
 ) -> DataFrame:
     """Per UTC date the latest usable cohort listing fetch (count and listed)."""
     fetches = responses.filter(F.col("request_url") == listing_url)
     env = with_envelope(fetches, (LISTING,), elements=False)
-    day_df, day = _day_key(env, lateness, "check_date")
     ok = ~F.col("reason").isin("failed", "malformed")
     return (
-        day_df.groupBy(day)
+        env.groupBy(utc_date("requested_at").alias("check_date"))
         .agg(
             F.max_by(
                 F.struct(F.col("doc_count").alias("cohort_count"), F.col("n_elements").alias("listed")),
@@ -114,13 +94,12 @@ def cohort_count_state(
 
 
 def maintain_cohort_count_log(
-    spark: SparkSession, responses: DataFrame, root: str, lateness: str | None = None
+    spark: SparkSession, responses: DataFrame, root: str
 ) -> DataFrame:
     """Keep the daily log table current: each changed date's partition is replaced."""
     log = f"{root}/log"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = _day_column(batch, "check_date" if lateness is not None else None)
         rows = batch.select("check_date", "latest.cohort_count", "latest.listed")
         (
             rows.write.mode("overwrite")
@@ -129,11 +108,8 @@ def maintain_cohort_count_log(
             .parquet(log)
         )
 
-    run_available(_start(cohort_count_state(responses, lateness=lateness), process, f"{root}/checkpoint"))
-    out = spark.read.parquet(log)
-    return out.select(
-        F.col("check_date").cast("date"), F.col("cohort_count").cast("bigint"), F.col("listed").cast("bigint")
-    )
+    run_available(_start(cohort_count_state(responses), process, f"{root}/checkpoint"))
+    return read_count_log(spark, log)
 
 
 # ---------------------------------------------------------------- distinct items per category

@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+#: Files older than this, next to the newest one seen, would be skipped without notice.
+ANY_AGE = {"maxFileAge": "36500d"}
+
+
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """A streaming read of ``<root>/<name>.parquet`` (a file or a folder)."""
     path = f"{root.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.options(**ANY_AGE).schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     if _is_folder(spark, path):

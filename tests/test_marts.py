@@ -53,6 +53,6 @@ def test_approx_tag_usage_sketch_path_on_large_groups(spark):
     df = spark.range(0, 3_000_000).select(
         (F.col("id") % 7).cast("string").alias("tag_name"), F.col("id").cast("string").alias("item_name")
     )
-    for r in marts.approx_tag_usage(df, exact_below=0).collect():
+    for r in marts.approx_tag_usage(df).collect():
         exact = 3_000_000 // 7 + (1 if int(r.tag) < 3_000_000 % 7 else 0)
         assert abs(r.items_est - exact) <= 0.05 * exact

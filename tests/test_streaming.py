@@ -92,7 +92,7 @@ def test_auto_ingest_binds_landed_csv_by_position(spark, tmp_path):
     # quoted and NA lines, a bad family id, and a half-written file that must not load.
     folder = tmp_path / "landing" / "item_families" / "2026-01-01"
     folder.mkdir(parents=True)
-    (folder / "part-0.csv").write_text('pokemon,specie\nshort\nlong,2,extra\n,3\n"x,y",5\nNA,8\nbad,seven\n', encoding="utf-8")
+    (folder / "part-0.csv").write_text('thing,group\nshort\nlong,2,extra\n,3\n"x,y",5\nNA,8\nbad,seven\n', encoding="utf-8")
     (folder / "part-1.csv.tmp").write_text("item,family_id\nhalf,1\n", encoding="utf-8")
     staging = str(tmp_path / "staging" / "stg_item_families")
     query = loading.auto_ingest(spark, str(tmp_path / "landing"), "item_families", staging, str(tmp_path / "ck"))
@@ -137,18 +137,3 @@ def test_incremental_tag_mart_over_several_batches(spark, tmp_path):
     got = {r.tag: (r.n, r.delta_next, r.delta_prev) for r in job.current().collect()}
     # t1: 2 rows (d1 once, d2 once), t2: 2, NULL: 1, t3: 1; order by n, then tag with NULL last.
     assert got == {"t3": (1, 0, None), None: (1, 1, 0), "t1": (2, 0, 1), "t2": (2, None, 0)}
-
-
-def test_outcomes_with_a_lateness_bound_match_on_ordered_input(spark, tmp_path):
-    root = sf_dir("sf0.001")
-    job_root = str(tmp_path / "outcomes")
-    got = monitors.track_fetch_outcomes(spark, stream_table(spark, root, "api_responses"), job_root, lateness="2 days")
-    assert_same_rows(got, duckdb_rows(root, reference_sql("fetch_outcomes")))
-
-
-def test_cohort_log_with_a_lateness_bound_matches_on_ordered_input(spark, tmp_path):
-    root = sf_dir("sf0.01")
-    got = monitors.maintain_cohort_count_log(
-        spark, stream_table(spark, root, "api_responses"), str(tmp_path / "log"), lateness="2 days"
-    )
-    assert_same_rows(got, duckdb_rows(root, reference_sql("cohort_count_check")))
