@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.storage import free_name, stored
+from strata.llm.storage import free_name, stored, stored_for_now
 from strata.session import read_table
 
 #: Bytes of text in a shard, about; a longer document has a shard of its own.
@@ -299,7 +299,9 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str
     """Drop the documents that repeat ten words in a row, or a whole shorter item, of the benchmark."""
     row = free_name(docs, "row")
     rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
-    hit = stored(contamination(rows, benchmark, row, text_column).where("n_hit > 0").select(row), "contaminated")
+    with stored_for_now(build_index(rows, row, text_column), "index") as index:
+        found = find_phrases(index, benchmark, "item_id", "text")
+        hit = stored(found.where(F.size("matches") > 0).select(F.col("id").alias(row)), "contaminated")
     return rows.join(hit, row, "left_anti").select(*[rows[f"`{c}`"] for c in docs.columns])
 
 
