@@ -30,7 +30,9 @@ def test_listing_pages_in_parallel(spark, tmp_path):
     replay = tmp_path / "replay.jsonl"
     _write_replay(replay, records)
     df = list_scan(spark, f"{BASE}/tag", transport=f"replay:{replay}", page_size=2, delay=0)
-    assert df.rdd.getNumPartitions() == 3
+    assert df.rdd.getNumPartitions() == 2  # three pages, by default at most two at a time
+    alone = list_scan(spark, f"{BASE}/tag", transport=f"replay:{replay}", page_size=2, delay=0, maxParallelPages=1)
+    assert alone.rdd.getNumPartitions() == 1
     assert sorted(r.name for r in df.collect()) == names
 
 
