@@ -17,7 +17,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     ``df``, also after executors were lost.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -25,7 +25,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def stored_for_now(df: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like :func:`stored`, but the folder written here is removed at the end of the block."""
     spark, path = df.sparkSession, new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     yield spark.read.schema(df.schema).parquet(path)
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
