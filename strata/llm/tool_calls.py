@@ -156,9 +156,11 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
         F.concat_ws(" | ", F.sort_array(F.collect_list(F.when(F.col("fault") != "", F.concat_ws(": ", "id", "fault"))))).alias("call_fault"),
     )
     callers = stored(callers, "callers")
-    # A result stands where the message with its call stands.
+    # A result stands where the message with its call stands.  Places are found
+    # without the texts, which are joined once at the end.
     owners = placed.select("conv_id", F.col("id").alias("tool_call_id"), F.col("owner").alias("row")).join(callers.select("row", F.col("place").alias("call_place")), "row").drop("row")
-    joined = rows.join(callers, "row", "left").join(owners, ["conv_id", "tool_call_id"], "left")
+    answers = rows.where("tool_call_id is not null").select("row", "conv_id", "tool_call_id").join(owners, ["conv_id", "tool_call_id"]).select("row", "call_place")
+    joined = rows.join(callers.join(answers, "row", "full"), "row", "left")
     place = F.coalesce("call_place", "place")
     orphan = F.when(F.col("tool_call_id").isNotNull() & F.col("call_place").isNull(), "no call")
     return joined.select(
