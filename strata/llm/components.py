@@ -23,9 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     pairs = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     pairs = stored(pairs, "links")
-    seen = None
-    while (state := _state(pairs)) != seen:
-        seen = state
+    while not _settled(pairs):
         raised = (
             pairs.join(_smallest(pairs).withColumnRenamed("a", "b"), "b", "left")
             .select("a", F.coalesce("least", "b").alias("b"))
@@ -42,7 +40,8 @@ def _smallest(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a").agg(F.min("b").alias("least"))
 
 
-def _state(pairs: DataFrame) -> tuple:
-    """A row count and checksum that change whenever the links do."""
-    mixed = F.xxhash64("a", "b")
-    return tuple(pairs.agg(F.count("*"), F.bit_xor(mixed), F.sum(F.pmod(mixed, F.lit(1_000_003)))).first())
+def _settled(pairs: DataFrame) -> bool:
+    """Whether every node has one link at most, and leads to a node that has none."""
+    upper = pairs.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("links"))
+    lower = pairs.select(F.col("b").alias("node"), F.lit(1).alias("links")).distinct()
+    return upper.unionByName(lower).groupBy("node").agg(F.sum("links").alias("links")).where("links > 1").count() == 0
