@@ -51,6 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("folder")
     run.add_argument("--out", help="write the result here as Parquet (the folder must not exist)")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
+    run.add_argument("--state", help="keep the state of promotions, ingestion and streams here, so that later runs take only what is new")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default: from spark-submit")
     args = parser.parse_args(argv)
 
@@ -62,9 +63,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry:
         print(f"unknown job {args.job!r}; see `python -m strata list`", file=sys.stderr)
         return 2
-    from strata.session import build_session
+    from strata.session import STATE_SETTING, build_session
 
     spark = build_session(args.master)
+    if args.state:
+        spark.conf.set(STATE_SETTING, args.state)
     result = registry[args.job][0](spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

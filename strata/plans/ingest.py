@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.numbers import integer_text
 from strata.operators.dedup import dataset_of
-from strata.session import new_run_dir, read_state, read_table, run_side_by_side
+from strata.session import new_run_dir, read_state, read_table, run_side_by_side, state_dir
 from strata.sources.landing import (
     MAX_FIELDS,
     STAGING_TABLES,
@@ -260,7 +260,7 @@ def landing_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_landed_files_job(spark: SparkSession, root: str) -> DataFrame:
     """Load every new landed file in one run and return the loaded lines."""
-    ingestor = LineIngestor(spark, new_run_dir(spark, "ingest"), known_staging(spark, root))
+    ingestor = LineIngestor(spark, state_dir(spark, "ingest"), known_staging(spark, root))
     batch = ingestor.run(read_table(spark, root, "landed_lines"))
     return ingestor.rows([] if batch is None else [batch])
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.numbers import whole_number
 from strata.operators.dedup import dataset_of, delivery_of
-from strata.session import new_run_dir, path_exists, read_table
+from strata.session import new_run_dir, path_exists, read_table, state_dir
 
 
 @dataclass(frozen=True)
@@ -191,8 +191,9 @@ def inserts_only(changes: DataFrame, action_col: str = "action") -> DataFrame:
 
 
 def promote_job(spark: SparkSession, root: str, name: str, mode: str) -> DataFrame:
+    """Promote what is new to the job's state folder; return the whole warehouse table."""
     spec = WAREHOUSE[name]
-    promoter = Promoter(spark, new_run_dir(spark, f"promote-{name}-{mode}"), spec, mode)
+    promoter = Promoter(spark, state_dir(spark, f"promote-{name}-{mode}"), spec, mode)
     promoter.run(read_table(spark, root, spec.staging))
     return promoter.table()
 

@@ -99,6 +99,21 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+#: Session setting that names a lasting folder for the state of restartable jobs.
+STATE_SETTING = "strata.state.dir"
+
+
+def state_dir(spark: SparkSession, label: str) -> str:
+    """The folder in which a restartable job keeps its state.
+
+    With ``strata.state.dir`` set, it is the same on every run, so the job
+    resumes where it stopped and takes only what is new; each folder of tables
+    needs a setting of its own.  Otherwise each run starts afresh.
+    """
+    root = spark.conf.get(STATE_SETTING, None)
+    return f"{root.rstrip('/')}/{label}" if root else new_run_dir(spark, label)
+
+
 def run_side_by_side(tasks: Iterable[Callable[[], object]], max_workers: int = 8) -> list:
     """Run independent driver-side steps (each submitting its own Spark jobs)
     from separate threads, so the scheduler can run their jobs together.

@@ -23,7 +23,7 @@ from strata.functions.numbers import integer_text
 from strata.operators.dedup import dataset_of
 from strata.plans.ingest import OUTPUT_COLUMNS, ROWS_SCHEMA, known_staging, read_staging_table, staged_rows, write_staging_tables
 from strata.plans.promote import WAREHOUSE, Promoter
-from strata.session import new_run_dir, read_state
+from strata.session import read_state, state_dir
 from strata.sources.landing import CSV_READ_OPTIONS, STAGING_TARGETS, is_landed_csv, staged_filenames, target_of
 from strata.streaming.sources import ANY_AGE, run_available, stream_table, write_batch_partition
 
@@ -162,14 +162,14 @@ def promote_stream(
 
 def stream_ingest_landed_files_job(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the line log as a stream of arriving files; return the loaded lines."""
-    run = new_run_dir(spark, "stream-ingest")
+    run = state_dir(spark, "stream-ingest")
     lines = stream_table(spark, root, "landed_lines")
     return ingest_line_stream(spark, lines, run, known_staging(spark, root)).rows()
 
 
 def stream_promote_item_tags_job(spark: SparkSession, root: str) -> DataFrame:
     """Promote the item-tag change stream, storing each distinct pair once."""
-    run = new_run_dir(spark, "stream-promote")
+    run = state_dir(spark, "stream-promote")
     promoter = Promoter(spark, f"{run}/warehouse", WAREHOUSE["item_tags"], "global")
     run_available(promote_stream(stream_table(spark, root, "stg_item_tags"), promoter, f"{run}/checkpoint"))
     return promoter.table()

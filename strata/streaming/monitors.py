@@ -17,7 +17,7 @@ from strata.functions.payloads import LISTING, TAG, payload_filter, usable, with
 from strata.functions.timeparts import utc_date
 from strata.plans.extract import DATASETS
 from strata.plans.responses import COHORT_LISTING_URL, latest_per, read_count_log
-from strata.session import new_run_dir
+from strata.session import state_dir
 from strata.streaming.sources import latest_by_key, run_available, stream_table, write_batch_partition
 
 
@@ -179,26 +179,26 @@ def extract_tags_continuously(spark: SparkSession, responses: DataFrame, root: s
 
 def stream_fetch_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
     """Request outcomes tracked continuously from the response log as a stream."""
-    return track_fetch_outcomes(spark, stream_table(spark, root, "api_responses"), new_run_dir(spark, "stream-outcomes"))
+    return track_fetch_outcomes(spark, stream_table(spark, root, "api_responses"), state_dir(spark, "stream-outcomes"))
 
 
 def stream_cohort_count_check_job(spark: SparkSession, root: str) -> DataFrame:
     """The daily cohort count log maintained from the response log as a stream."""
     return maintain_cohort_count_log(
-        spark, stream_table(spark, root, "api_responses"), new_run_dir(spark, "stream-cohort-log")
+        spark, stream_table(spark, root, "api_responses"), state_dir(spark, "stream-cohort-log")
     )
 
 
 def stream_category_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Running distinct items per category from the item-category change stream."""
     return track_category_counts(
-        spark, stream_table(spark, root, "stg_item_categories"), new_run_dir(spark, "stream-category-counts")
+        spark, stream_table(spark, root, "stg_item_categories"), state_dir(spark, "stream-category-counts")
     )
 
 
 def stream_extract_item_tags_job(spark: SparkSession, root: str) -> DataFrame:
     """Item-tag links extracted continuously from arriving tag member pages."""
     return extract_tags_continuously(
-        spark, stream_table(spark, root, "api_responses"), new_run_dir(spark, "stream-item-tags")
+        spark, stream_table(spark, root, "api_responses"), state_dir(spark, "stream-item-tags")
     )
 
