@@ -22,6 +22,8 @@ MODULES = (
     "strata.plans.promote",
     "strata.plans.audit",
     "strata.plans.cycle",
+    "strata.plans.dimensions",
+    "strata.plans.refresh",
     "strata.streaming.monitors",
     "strata.streaming.loading",
     "strata.streaming.marts",

@@ -1,11 +1,8 @@
-"""Whole cycles: ingest then promote, the full refresh, and published marts.
+"""Cycles over landed files: ingest then promote, and a mart that follows.
 
 ``ingest_promote_cycle`` loads newly landed files and promotes exactly the
-rows it loaded, one delivery at a time.  ``catalog_refresh`` runs the chain
-from stored responses to the marts: extract and land nine datasets as CSV,
-ingest them with streaming auto-ingest, promote the staging change streams,
-register staging and warehouse tables in their catalog layers and publish the
-four marts as views in the data-mart layer.
+rows it loaded, one delivery at a time.  ``mart_view_freshness`` reads a
+published mart before and after more deliveries are promoted.
 """
 
 from __future__ import annotations
@@ -17,15 +14,11 @@ from pyspark.sql import functions as F
 
 from strata.functions.numbers import is_bad_number
 from strata.operators.dedup import delivery_of
-from strata.plans.extract import DATASETS, LISTING_DATASETS, extract_and_land
 from strata.plans.ingest import LineIngestor, known_staging
 from strata.plans.promote import WAREHOUSE, Promoter
-from strata.plans.views import create_layer, publish_marts, statistics_sql
+from strata.plans.views import statistics_sql
 from strata.session import new_run_dir, read_table, run_side_by_side
 from strata.sources.catalog import publish_view, refresh, register_table
-from strata.sources.landing import STAGING_TARGETS
-from strata.streaming.loading import auto_ingest, promote_stream
-from strata.streaming.sources import ANY_AGE, run_available
 
 
 def _suffix() -> str:
@@ -114,60 +107,6 @@ def ingest_promote_cycle(
     return out
 
 
-# ---------------------------------------------------------------- full refresh
-
-
-def catalog_refresh(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
-    """Stored responses to published marts; returns rows per table and layer."""
-    landing = f"{root}/landing"
-    run_side_by_side(
-        lambda n=n: extract_and_land(spark, responses, n, landing, f"{root}/extract/{n}") for n in DATASETS
-    )
-
-    # The ingest streams run side by side, then the promotion streams.
-    landed = [*LISTING_DATASETS.values(), *[n for n in DATASETS if n != "listing_names"]]
-    staging, ingests = {}, []
-    for dataset in landed:
-        table = STAGING_TARGETS[dataset].table
-        staging[dataset] = f"{root}/staging/{table}"
-        ingests.append(auto_ingest(spark, landing, dataset, staging[dataset], f"{root}/checkpoints/ingest-{dataset}"))
-    for query in ingests:
-        run_available(query)
-    staging_paths = {STAGING_TARGETS[d].table: path for d, path in staging.items()}
-
-    warehouse, promotions = {}, []
-    for name, spec in WAREHOUSE.items():
-        path = staging_paths[spec.staging]
-        promoter = Promoter(spark, f"{root}/warehouse/{name}", spec, "batch")
-        changes = spark.readStream.options(**ANY_AGE).schema(spark.read.parquet(path).schema).parquet(path).drop("dataset", "batch_id")
-        promotions.append(promote_stream(changes, promoter, f"{root}/checkpoints/promote-{name}"))
-        warehouse[name] = promoter
-    for query in promotions:
-        run_available(query)
-
-    # Catalog layers: staging and warehouse tables, and the marts as views.
-    suffix = _suffix()
-    layers = {layer: f"{layer}_{suffix}" for layer in ("staging", "warehouse", "data_marts")}
-    for layer, db in layers.items():
-        create_layer(spark, db, f"{root}/catalog/{layer}.db")
-    for table, path in staging_paths.items():
-        register_table(spark, f"{layers['staging']}.{table}", path)
-    tables = {}
-    for name, promoter in warehouse.items():
-        tables[name] = f"{layers['warehouse']}.{name}"
-        register_table(spark, tables[name], promoter.table_path)
-    views = publish_marts(spark, tables, layers["data_marts"])
-    marts = {name: spark.table(view) for name, view in views.items()}
-    run_side_by_side(lambda n=n, df=df: df.write.parquet(f"{root}/marts/{n}") for n, df in marts.items())
-
-    counted = [("staging", t, lambda p=p: spark.read.parquet(p).count()) for t, p in sorted(staging_paths.items())]
-    counted += [("warehouse", n, lambda p=p: p.table().count()) for n, p in warehouse.items()]
-    counted += [("mart", n, lambda n=n: spark.read.parquet(f"{root}/marts/{n}").count()) for n in marts]
-    counts = run_side_by_side(c[2] for c in counted)
-    report = [(layer, name, n) for (layer, name, _), n in zip(counted, counts, strict=True)]
-    return spark.createDataFrame(report, "layer string, table_name string, row_count bigint")
-
-
 # ---------------------------------------------------------------- jobs over a folder
 
 VIEW_SPLIT = "2026-11-01T00:00:00Z"
@@ -181,9 +120,3 @@ def mart_view_freshness_job(spark: SparkSession, root: str) -> DataFrame:
 def ingest_promote_cycle_job(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "ingest-promote")
     return ingest_promote_cycle(spark, read_table(spark, root, "landed_lines"), known_staging(spark, root), run)
-
-
-def catalog_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    run = new_run_dir(spark, "catalog-refresh")
-    return catalog_refresh(spark, read_table(spark, root, "api_responses"), run)
-

@@ -20,14 +20,15 @@ A batch re-run after a failure replaces its partition instead of adding to it.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.numbers import whole_number
 from strata.operators.dedup import dataset_of, delivery_of
-from strata.session import new_run_dir, path_exists, read_table, state_dir
+from strata.session import new_run_dir, path_exists, read_state, read_table, run_side_by_side, state_dir
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,10 @@ WAREHOUSE: dict[str, WarehouseSpec] = {
 }
 
 
+#: Landed datasets that feed ``catalog_names``.
+NAME_LISTS = ("item_names", "categories", "tags", "cohorts")
+
+
 def warehouse_rows(staged: DataFrame, spec: WarehouseSpec, mode: str = "batch") -> DataFrame:
     """Typed, distinct rows of a set of staged changes, with their delivery."""
     keys = [delivery_of("filename").alias("delivery")]
@@ -225,7 +230,17 @@ def promote_item_families_job(spark: SparkSession, root: str) -> DataFrame:
 
 def promote_catalog_names_job(spark: SparkSession, root: str) -> DataFrame:
     """Promote the four name lists, one warehouse table per list, distinct per delivery."""
-    return promote_job(spark, root, "catalog_names", "batch").select("dataset", "name")
+    staged, state = read_table(spark, root, "stg_catalog_names"), state_dir(spark, "promote-catalog_names-batch")
+    spec = replace(WAREHOUSE["catalog_names"], split_by_dataset=False)
+
+    def promote(dataset: str) -> DataFrame:
+        promoter = Promoter(spark, f"{state}/{dataset}", spec)
+        promoter.run(staged.filter(F.col("filename").startswith(f"{dataset}/")))
+        stored = read_state(spark, promoter.table_path, "name string")
+        return stored.select(F.lit(dataset).alias("dataset"), "name")
+
+    tables = run_side_by_side(lambda d=d: promote(d) for d in NAME_LISTS)
+    return reduce(DataFrame.unionByName, tables)
 
 
 def promote_item_tags_global_job(spark: SparkSession, root: str) -> DataFrame:

@@ -85,15 +85,20 @@ def land_csv(
     header: Sequence[str],
     columns: Sequence[str],
     partition_col: str | None = "fetch_date",
+    replace_partitions: bool = False,
 ) -> None:
     """Write ``columns`` under the names in ``header`` as CSV with a header line.
 
     With ``partition_col`` each value becomes its own delivery folder.  The
-    target folder must not exist yet: landing never replaces files.
+    target folder must not exist yet, unless ``replace_partitions`` is set: then
+    the deliveries in ``df`` are added, replacing what an interrupted attempt at
+    them left behind.
     """
     cols = [F.col(c).cast("string").alias(h) for c, h in zip(columns, header, strict=True)]
     writer_df = df.select(*cols, *([F.col(partition_col)] if partition_col else []))
-    writer = writer_df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
+    writer = writer_df.write.mode("overwrite" if replace_partitions else "errorifexists").options(**CSV_WRITE_OPTIONS)
+    if replace_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.csv(path)
