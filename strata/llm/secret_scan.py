@@ -44,8 +44,8 @@ CHANNELS = len(ALPHABET) + 4
 FILTERS, SPAN = 24, 5
 #: Share of known credentials that the threshold must keep.
 RECALL = 0.95
-#: Candidates judged at once.
-BATCH = 512
+#: Candidates judged at once: 6 MB of network inputs.
+BATCH = 64
 
 
 def base_spans(text: str, strings: list[tuple[int, int]]) -> list[tuple[int, int, str]]:
