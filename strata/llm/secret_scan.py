@@ -12,11 +12,10 @@ from __future__ import annotations
 import random
 import re
 import string
-from bisect import bisect_left
+import threading
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import accumulate
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,28 +29,30 @@ KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Unbroken strings that may hold a hexadecimal one; the network judges those with a digit and a letter.
-LONG = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
+#: Characters of unbroken strings, each of which may be or hold a credential, and the shortest one judged.
+UNBROKEN = string.ascii_letters + string.digits + "+/_=-"
+LEAST = 16
 
-#: Characters of context before a candidate, of the candidate, and after it.
+#: Characters of context before a window, of the window, and after it.
 BEFORE, INSIDE, AFTER = 24, 40, 8
 WIDTH = BEFORE + INSIDE + AFTER
+#: Longer strings are judged in windows that start this far apart.
+STEP = INSIDE // 2
 #: What the network sees: 26 letters without case, then these, then all others.
 ALPHABET = string.ascii_lowercase + string.digits + " \n=:\"'_-/+.,@<>(){}[]"
-#: Extra inputs: upper case, digit, inside the candidate.
-CHANNELS = len(ALPHABET) + 4
+#: Extra inputs: upper case, digit; whether a character is inside the window comes on top.
+CHANNELS = len(ALPHABET) + 3
 FILTERS, SPAN = 24, 5
 #: Share of known credentials that the threshold must keep.
 RECALL = 0.95
-#: Candidates judged at once: 6 MB of network inputs.
-BATCH = 64
+#: Characters read at once: 2 MB of network outputs.
+BLOCK = 4096
 
 
-def base_spans(text: str, strings: list[tuple[int, int]]) -> list[tuple[int, int, str]]:
+def base_spans(text: str, strings: Iterable[tuple[int, int]]) -> list[tuple[int, int, str]]:
     """What the patterns find, as (start, end, kind) in characters.
 
-    ``strings`` are the spans of ``LONG`` in the text.
+    ``strings`` are the spans of the text that may hold hexadecimal strings.
     """
     spans = []
     lower = text.lower()
@@ -62,33 +63,70 @@ def base_spans(text: str, strings: list[tuple[int, int]]) -> list[tuple[int, int
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-@lru_cache(maxsize=1)
-def _codes() -> np.ndarray:
-    codes = np.full(128, len(ALPHABET))
-    for i, c in enumerate(ALPHABET):
-        codes[ord(c)] = codes[ord(c.upper())] = i
-    return codes
-
-
-def encode(text: str, spans: Iterable[tuple[int, int]]) -> np.ndarray:
-    """One row of inputs per span: its characters and context, one-hot."""
-    spans = list(spans)
-    out = np.zeros((len(spans), WIDTH, CHANNELS), np.float32)
-    for i, (start, end) in enumerate(spans):
-        part = text[max(0, start - BEFORE) : start].rjust(BEFORE) + text[start : min(end, start + INSIDE)].ljust(INSIDE) + text[end : end + AFTER].ljust(AFTER)
-        chars = np.minimum(np.frombuffer(part.encode("utf-32-le"), np.uint32), 127)
-        out[i, np.arange(WIDTH), _codes()[chars]] = 1
-        out[i, :, -3] = (chars >= 65) & (chars <= 90)
-        out[i, :, -2] = (chars >= 48) & (chars <= 57)
-        out[i, BEFORE : BEFORE + min(end - start, INSIDE), -1] = 1
+def _features() -> np.ndarray:
+    """Inputs per ASCII character, one-hot; the last row stands for all other characters."""
+    out = np.zeros((128, CHANNELS), np.float32)
+    for code in range(128):
+        at = ALPHABET.find(chr(code).lower())
+        out[code, at if at >= 0 else len(ALPHABET)] = 1
+    out[65:91, -2] = out[48:58, -1] = 1
     return out
 
 
+FEATURES = _features()
+IS_UNBROKEN = np.isin(np.arange(128), [ord(c) for c in UNBROKEN])
+
+
+def characters(text: str) -> np.ndarray:
+    """ASCII codes of a text, 127 for all other characters."""
+    return np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), 127).astype(np.uint8)
+
+
+def _runs(marked: np.ndarray, least: int) -> np.ndarray:
+    """Start and end of each run of at least ``least`` marked places."""
+    edged = np.zeros(len(marked) + 2, bool)
+    edged[1:-1] = marked
+    runs = np.flatnonzero(edged[1:] != edged[:-1]).reshape(-1, 2)
+    return runs[runs[:, 1] - runs[:, 0] >= least]
+
+
+def windows(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping windows that cover each span, and where those of each span begin."""
+    spare = np.maximum(spans[:, 1] - spans[:, 0] - INSIDE, 0)
+    counts = 1 + -(-spare // STEP)
+    first = np.cumsum(counts) - counts
+    nth = np.arange(counts.sum()) - np.repeat(first, counts)
+    start = np.repeat(spans[:, 0], counts) + np.minimum(nth * STEP, np.repeat(spare, counts))
+    return np.stack([start, np.minimum(start + INSIDE, np.repeat(spans[:, 1], counts))], axis=1), first
+
+
+def _padded(chars: np.ndarray) -> np.ndarray:
+    """The characters with room for the context of windows at both ends."""
+    out = np.full(BEFORE + len(chars) + WIDTH, ord(" "), np.uint8)
+    out[BEFORE : BEFORE + len(chars)] = chars
+    return out
+
+
+class _Room(threading.local):
+    """Memory for the outputs of one block, used again for each."""
+
+    def __init__(self) -> None:
+        self.floats = np.empty(7 * (BLOCK + BEFORE + WIDTH) * FILTERS, np.float32)
+
+
+ROOM = _Room()
+
+
 @dataclass
 class SecretNetwork:
-    """Convolution, rectifier, maximum over positions, logistic output."""
+    """Convolution, rectifier, maximum over positions, logistic output.
+
+    ``kernel`` has the weights of the characters, ``inner`` those of being
+    inside the window, for each of ``SPAN`` neighbouring characters.
+    """
 
     kernel: np.ndarray
+    inner: np.ndarray
     bias: np.ndarray
     weights: np.ndarray
     offset: float
@@ -96,27 +134,89 @@ class SecretNetwork:
     shift: float = 0.0
     threshold: float = 0.5
 
-    def hidden(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def hidden(self, chars: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each filter answers most in each row of ``WIDTH`` characters, and how much."""
         n = WIDTH - SPAN + 1
-        windows = np.stack([inputs[:, k : k + n] for k in range(SPAN)], axis=2).reshape(len(inputs), n, SPAN * CHANNELS)
-        maps = windows @ self.kernel + self.bias
+        tables = FEATURES @ self.kernel
+        maps = sum(tables[k][chars[:, k : k + n]] for k in range(SPAN)) + _insides(lengths) @ self.inner + self.bias
+        maps[np.arange(n) > lengths[:, None] + BEFORE + AFTER - SPAN] = -np.inf
         at = maps.argmax(axis=1)
-        top = np.maximum(np.take_along_axis(maps, at[:, None], axis=1)[:, 0], 0)
-        return windows, at, top
-
-    def raw(self, inputs: np.ndarray) -> np.ndarray:
-        return self.hidden(inputs)[2] @ self.weights + self.offset
-
-    def scores(self, inputs: np.ndarray) -> np.ndarray:
-        """Calibrated probabilities that the candidates are credentials."""
-        raw = [self.raw(inputs[i : i + BATCH]) for i in range(0, len(inputs), BATCH)]
-        return _logistic(self.slope * np.concatenate([np.empty(0), *raw]) + self.shift)
+        return at, np.maximum(np.take_along_axis(maps, at[:, None], axis=1)[:, 0], 0)
+
+    @cached_property
+    def tables(self) -> np.ndarray:
+        """What each filter answers to each character at each of its places."""
+        return FEATURES @ self.kernel
+
+    def raw(self, chars: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """Outputs for sorted windows of a text's characters.
+
+        The same as :meth:`hidden`, but the convolution runs once over the
+        text, and maxima over 2, 4, 8, 16 and 32 places serve all windows.
+        """
+        chars, out, i = _padded(chars), np.empty((len(found), FILTERS), np.float32), 0
+        before = np.cumsum(self.inner[::-1], axis=0)  # by how many of a filter's last places are inside
+        after = np.cumsum(self.inner, axis=0)
+        while i < len(found):
+            low = found[i, 0]
+            j = max(i + 1, int(np.searchsorted(found[:, 1], low + BLOCK)))
+            part = chars[low : found[j - 1, 1] + BEFORE + WIDTH].astype(np.intp)
+            n = len(part) - SPAN + 1
+            *_, more = levels = ROOM.floats[: 7 * n * FILTERS].reshape(7, n, FILTERS)
+            self.tables[0].take(part[:n], axis=0, out=levels[0], mode="clip")
+            for k in range(1, SPAN):
+                levels[0] += self.tables[k].take(part[k : k + n], axis=0, out=more, mode="clip")
+            for k in range(1, 6):
+                half = 1 << (k - 1)
+                np.maximum(levels[k - 1, :-half], levels[k - 1, half:], out=levels[k, :-half])
+                levels[k, -half:] = levels[k - 1, -half:]
+            start, end = (found[i:j] - low + BEFORE).T
+            level = np.frexp(end - start - SPAN + 1)[1] - 1
+            flat = levels.reshape(-1, FILTERS)
+            top = np.maximum(flat.take(level * n + start, axis=0), flat.take(level * n + end - SPAN + 1 - (1 << level), axis=0))
+            top += after[-1]
+            for place in (4 * n + start - BEFORE, 4 * n + start - SPAN + 1 - 16, 2 * n + end):  # before and after the window
+                np.maximum(top, flat.take(place, axis=0), out=top)
+            for k in range(1, SPAN):  # across its edges
+                np.maximum(top, flat.take(start - SPAN + k, axis=0) + before[k - 1], out=top)
+                np.maximum(top, flat.take(end - k, axis=0) + after[k - 1], out=top)
+            out[i:j] = top
+            i = j
+        return np.maximum(out + self.bias, 0) @ self.weights + self.offset
+
+    def scores(self, chars: np.ndarray, spans: np.ndarray) -> np.ndarray:
+        """Calibrated probabilities that spans of a text hold credentials: those of their highest windows."""
+        if not len(spans):
+            return np.empty(0)
+        found, first = windows(spans)
+        return _logistic(self.slope * np.maximum.reduceat(self.raw(chars, found), first) + self.shift)
+
+
+def _insides(lengths: np.ndarray) -> np.ndarray:
+    """For each place of a filter on each row, which of its characters are inside the window."""
+    at = np.arange(WIDTH - SPAN + 1)[:, None] + np.arange(SPAN) - BEFORE
+    return ((at >= 0) & (at < lengths[:, None, None])).astype(np.float32)
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
+def _labelled(finding: tuple[str, int, int, bool]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Characters, window lengths and truth of all windows of a finding's text.
+
+    Strings outside the finding are no credentials.  Windows that hold only a
+    smaller part of a credential are left out.
+    """
+    text, start, end, real = finding
+    chars = characters(text)
+    found, _ = windows(_runs(IS_UNBROKEN[chars], LEAST))
+    shared = np.minimum(found[:, 1], end) - np.maximum(found[:, 0], start)
+    truth = real & (shared >= min(end - start, INSIDE) * 0.7)
+    found, truth = found[truth | (shared <= 0) | (not real)], truth[truth | (shared <= 0) | (not real)]
+    return _padded(chars)[found[:, :1] + np.arange(WIDTH)], found[:, 1] - found[:, 0], truth
+
+
 def train(findings: list[tuple[str, int, int, bool]], epochs: int = 12, rate: float = 0.01) -> SecretNetwork:
     """Train on labelled findings: (text, start, end, is a credential).
 
@@ -125,37 +225,52 @@ def train(findings: list[tuple[str, int, int, bool]], epochs: int = 12, rate: fl
     ``RECALL`` of the credentials there.
     """
     rng = np.random.default_rng(11)
-    order = rng.permutation(len(findings))
-    inputs = np.concatenate([encode(findings[i][0], [findings[i][1:3]]) for i in order])
-    truth = np.array([findings[i][3] for i in order], np.float32)
-    cut = len(order) * 4 // 5
+    rows = [_labelled(findings[i]) for i in rng.permutation(len(findings))]
+    chars, lengths, truth = (np.concatenate(part) for part in zip(*rows, strict=True))
+    of = np.repeat(np.arange(len(rows)), [len(r[1]) for r in rows])
+    cut = int(np.searchsorted(of, len(rows) * 4 // 5))
     scale = (2 / (SPAN * 3)) ** 0.5
-    net = SecretNetwork(rng.normal(0, scale, (SPAN * CHANNELS, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32), rng.normal(0, 0.3, FILTERS).astype(np.float32), 0.0)
-    state = [[np.zeros_like(p), np.zeros_like(p)] for p in (net.kernel, net.bias, net.weights, np.zeros(1))]
+    net = SecretNetwork(
+        rng.normal(0, scale, (SPAN, CHANNELS, FILTERS)).astype(np.float32),
+        rng.normal(0, scale, (SPAN, FILTERS)).astype(np.float32),
+        np.zeros(FILTERS, np.float32),
+        rng.normal(0, 0.3, FILTERS).astype(np.float32),
+        0.0,
+    )
+    state = [[np.zeros_like(p), np.zeros_like(p)] for p in (net.kernel, net.inner, net.bias, net.weights, np.zeros(1))]
     step = 0
     for _ in range(epochs):
         for part in np.array_split(rng.permutation(cut), max(1, cut // 64)):
             step += 1
-            windows, at, top = net.hidden(inputs[part])
+            at, top = net.hidden(chars[part], lengths[part])
             error = (_logistic(top @ net.weights + net.offset) - truth[part]) / len(part)
-            back = error[:, None] * net.weights * (top > 0)
-            seen = windows[np.arange(len(part))[:, None], at]
-            slopes = [np.einsum("nfk,nf->kf", seen, back), back.sum(axis=0), top.T @ error, np.array([error.sum()])]
+            back = (error[:, None] * net.weights * (top > 0)).astype(np.float32)
+            row = np.arange(len(part))[:, None]
+            seen = [FEATURES[chars[part][row, at + k]] for k in range(SPAN)]
+            slopes = [
+                np.stack([np.matmul(s.transpose(1, 2, 0), back.T[:, :, None])[:, :, 0].T for s in seen]),
+                np.einsum("nfk,nf->kf", _insides(lengths[part])[row, at], back),
+                back.sum(axis=0),
+                top.T @ error,
+                np.array([error.sum()]),
+            ]
             moves = []
             for slope, (mean, square) in zip(slopes, state, strict=True):
                 mean += 0.1 * (slope - mean)
                 square += 0.001 * (slope**2 - square)
                 moves.append(rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8))
             net.kernel -= moves[0]
-            net.bias -= moves[1]
-            net.weights -= moves[2]
-            net.offset -= float(moves[3][0])
-    raw, held = net.raw(inputs[cut:]), truth[cut:]
+            net.inner -= moves[1]
+            net.bias -= moves[2]
+            net.weights -= moves[3]
+            net.offset -= float(moves[4][0])
+    raw, held = net.hidden(chars[cut:], lengths[cut:])[1] @ net.weights + net.offset, truth[cut:]
     for _ in range(300):  # logistic regression of the truth on the output
         gap = _logistic(net.slope * raw + net.shift) - held
         net.slope -= 0.05 * float((gap * raw).mean())
         net.shift -= 0.05 * float(gap.mean())
-    known = np.sort(_logistic(net.slope * raw + net.shift)[held == 1])
+    best = pd.Series(_logistic(net.slope * raw + net.shift)[held]).groupby(of[cut:][held]).max()
+    known = np.sort(best.to_numpy())
     net.threshold = max(0.5, float(known[int((1 - RECALL) * len(known))])) if len(known) else 1.0
     return net
 
@@ -172,7 +287,18 @@ def example_findings(count: int = 2400) -> list[tuple[str, int, int, bool]]:
         return "".join(rng.choices(chars, k=rng.randint(low, high or low)))
 
     def word() -> str:
-        return some(string.ascii_lowercase, 2, 9)
+        if rng.random() < 0.3:
+            return some(string.ascii_lowercase, 2, 9)
+        return "".join(rng.choice(("", *"bcdfghklmnprstvw", "st", "tr", "ch", "th")) + rng.choice("aeiou") + rng.choice(("", "", *"nrstl")) for _ in range(rng.randint(1, 5)))
+
+    def prose(low: int, high: int) -> str:
+        return " ".join(rng.choice((w, w, w, w, w, w.capitalize(), w + ",", w.upper())) for w in (word() for _ in range(rng.randint(low, high))))
+
+    def host() -> str:
+        return rng.choice(("", "www.", "db.")) + word() + rng.choice((".com", ".org", ".net", "", ":5432", ":8080"))
+
+    def path(low: int, high: int) -> str:
+        return "/".join(rng.choice(("", "", word() + rng.choice("-_"))) + word() for _ in range(rng.randint(low, high)))
 
     secrets = (
         lambda: "ghp_" + some(alnum, 36),
@@ -192,17 +318,25 @@ def example_findings(count: int = 2400) -> list[tuple[str, int, int, bool]]:
         lambda: "-".join(some("0123456789abcdef", n) for n in (8, 4, 4, 4, 12)),
         lambda: some(string.digits, 10, 18) + rng.choice(("px", "ms", "kg", "EUR")),
         lambda: (word() + word() + word()).upper() + some(string.digits, 1, 4),
+        lambda: word() + "".join(word().capitalize() for _ in range(rng.randint(1, 4))),
+        lambda: "https://" + host() + "/" + path(1, 14),
+        lambda: rng.choice(("", "mailto:", "ssh://")) + word() + "@" + host(),
+        lambda: some(string.digits, 3) + "-" + some(string.digits, 4),
+        lambda: some(string.digits, 6, 19),
+        lambda: rng.choice("-=_+/") * rng.randint(6, 60),
     )
     leads = ("", "key ", "auth: ", "Authorization: Bearer ", "credentials = ", "use ", "login with ", 'value="')
-    plain = ("", "see ", "file ", "id ", "page ", "at ", "version ", 'href="', "the ")
+    plain = ("", "", "see ", "file ", "id ", "page ", "at ", "version ", 'href="', "the ", "key ", "use ", "login with ", 'value="')
     found = []
     for i in range(count):
         real = i % 2 == 0
+        lead = prose(0, 8) + " " + rng.choice(leads if real and rng.random() < 0.6 else plain)
+        after = rng.choice(("", " ", ". ", '" ', "\n"))
         value = rng.choice(secrets if real else others)()
-        value = value if len(value) >= 16 else value + some(string.digits, 16 - len(value))
-        lead = " ".join(word() for _ in range(rng.randint(0, 5))) + " " + rng.choice(leads if real and rng.random() < 0.6 else plain)
-        text = lead + value + rng.choice(("", " ", ". ", '" ', "\n")) + " ".join(word() for _ in range(rng.randint(0, 3)))
-        found.append((text, len(lead), len(lead) + len(value), real))
+        value = value if len(value) >= LEAST else value + some(string.digits, LEAST - len(value))
+        if real and i % 10 == 2:
+            lead += "https://" + host() + "/" + path(1, 12) + "/"
+        found.append((lead + value + after + prose(0, 5), len(lead), len(lead) + len(value), real))
     return found
 
 
@@ -216,24 +350,19 @@ def find_secrets(text: str | None, network: SecretNetwork) -> list[tuple[int, in
     """All credentials in ``text``: the patterns' spans and the network's others.
 
     The network judges every candidate that no pattern covers, wherever it
-    stands.  NULL and empty texts have none.
+    stands and however long it is.  NULL and empty texts have none.
     """
     if not text:
         return []
-    strings = [m.span() for m in LONG.finditer(text)]
-    spans = base_spans(text, strings)
-    ends = list(accumulate((e for _, e, _ in spans), max))
-    starts = [s for s, _, _ in spans]
-    held = []
-    for start, end in strings:
-        before = bisect_left(starts, end)  # the patterns' spans that start before this one ends
-        if not (before and ends[before - 1] > start) and DIGIT.search(text, start, end) and LETTER.search(text, start, end):
-            held.append((start, end))
-    for i in range(0, len(held), BATCH):
-        part = held[i : i + BATCH]
-        scores = network.scores(encode(text, part))
-        spans += [(*c, "network") for c, score in zip(part, scores, strict=True) if score >= network.threshold]
-    return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
+    chars = characters(text)
+    unbroken = IS_UNBROKEN[chars]
+    rest = _runs(unbroken, LEAST)
+    spans = base_spans(text, rest[rest[:, 1] - rest[:, 0] >= 24].tolist())
+    for start, end, _ in spans:
+        rest = rest[(rest[:, 1] <= start) | (rest[:, 0] >= end)]
+    rest = np.array([r for r in rest if re.search("[0-9]", text[r[0] : r[1]]) and re.search("[A-Za-z]", text[r[0] : r[1]])], int).reshape(-1, 2)
+    rest = rest[network.scores(chars, rest) >= network.threshold]
+    return sorted(spans + [(s, e, "network") for s, e in rest.tolist()], key=lambda s: (s[0], KINDS.index(s[2])))
 
 
 def secrets_column(text: Column, network: SecretNetwork | None = None) -> Column:
