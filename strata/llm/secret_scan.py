@@ -31,7 +31,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Characters of unbroken strings, each of which may be or hold a credential, and the shortest one judged.
 UNBROKEN = string.ascii_letters + string.digits + "+/_=-"
-LEAST = 16
+LEAST = 6
 
 #: Characters of context before a window, of the window, and after it.
 BEFORE, INSIDE, AFTER = 24, 40, 8
@@ -294,6 +294,12 @@ def example_findings(count: int = 2400) -> list[tuple[str, int, int, bool]]:
     def prose(low: int, high: int) -> str:
         return " ".join(rng.choice((w, w, w, w, w, w.capitalize(), w + ",", w.upper())) for w in (word() for _ in range(rng.randint(low, high))))
 
+    def chosen() -> str:
+        """A password as people choose them, with or without digits."""
+        base = (word() + word() + word())[: rng.randint(6, 14)].ljust(6, "x")
+        spelled = "".join(rng.choice((c, c.upper(), {"a": "4", "e": "3", "i": "1", "o": "0"}.get(c, c))) for c in base)
+        return rng.choice((base, base.capitalize() + some(string.digits, 1, 4), spelled, some(alnum, 8, 16), some(string.ascii_letters, 8, 16)))
+
     def host() -> str:
         return rng.choice(("", "www.", "db.")) + word() + rng.choice((".com", ".org", ".net", "", ":5432", ":8080"))
 
@@ -308,6 +314,7 @@ def example_findings(count: int = 2400) -> list[tuple[str, int, int, bool]]:
         lambda: "eyJ" + some(alnum + "_-", 30, 60),
         lambda: some(alnum + "+/", 39) + "=",
         lambda: some(alnum, 20, 44),
+        lambda: some(string.ascii_letters, 20, 44),
     )
     others = (
         lambda: "-".join(word() for _ in range(rng.randint(2, 4))) + "-" + some(string.digits, 1, 8),
@@ -332,10 +339,14 @@ def example_findings(count: int = 2400) -> list[tuple[str, int, int, bool]]:
         real = i % 2 == 0
         lead = prose(0, 8) + " " + rng.choice(leads if real and rng.random() < 0.6 else plain)
         after = rng.choice(("", " ", ". ", '" ', "\n"))
-        value = rng.choice(secrets if real else others)()
-        value = value if len(value) >= LEAST else value + some(string.digits, LEAST - len(value))
-        if real and i % 10 == 2:
-            lead += "https://" + host() + "/" + path(1, 12) + "/"
+        if real and i % 10 == 0:
+            value = chosen()
+            lead += rng.choice(("postgres", "mysql", "https", "ftp", "redis", "amqp", "mongodb")) + "://" + word() + ":"
+            after = "@" + host() + rng.choice(("", "/" + word())) + " "
+        else:
+            value = rng.choice(secrets if real else others)()
+            if real and i % 10 == 2:
+                lead += "https://" + host() + "/" + path(1, 12) + "/"
         found.append((lead + value + after + prose(0, 5), len(lead), len(lead) + len(value), real))
     return found
 
@@ -349,8 +360,8 @@ def default_network() -> SecretNetwork:
 def find_secrets(text: str | None, network: SecretNetwork) -> list[tuple[int, int, str]]:
     """All credentials in ``text``: the patterns' spans and the network's others.
 
-    The network judges every candidate that no pattern covers, wherever it
-    stands and however long it is.  NULL and empty texts have none.
+    The network judges every unbroken string, or what the patterns leave of it,
+    wherever it stands and however long it is.  NULL and empty texts have none.
     """
     if not text:
         return []
@@ -358,9 +369,10 @@ def find_secrets(text: str | None, network: SecretNetwork) -> list[tuple[int, in
     unbroken = IS_UNBROKEN[chars]
     rest = _runs(unbroken, LEAST)
     spans = base_spans(text, rest[rest[:, 1] - rest[:, 0] >= 24].tolist())
-    for start, end, _ in spans:
-        rest = rest[(rest[:, 1] <= start) | (rest[:, 0] >= end)]
-    rest = np.array([r for r in rest if re.search("[0-9]", text[r[0] : r[1]]) and re.search("[A-Za-z]", text[r[0] : r[1]])], int).reshape(-1, 2)
+    if spans:
+        for start, end, _ in spans:
+            unbroken[start:end] = False
+        rest = _runs(unbroken, LEAST)
     rest = rest[network.scores(chars, rest) >= network.threshold]
     return sorted(spans + [(s, e, "network") for s, e in rest.tolist()], key=lambda s: (s[0], KINDS.index(s[2])))
 
