@@ -12,7 +12,7 @@ import html
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import lru_cache
 
 import pandas as pd
@@ -34,7 +34,11 @@ ASIDE = frozenset(
     " sidebar widget menu nav navbar navigation breadcrumb breadcrumbs header masthead topbar footer comment comments disqus respond reply replies"
     " share sharing social related recommended newsletter subscribe signup login popup modal overlay toolbar pagination pager search complementary contentinfo".split()
 )
+#: Names such as has-sidebar tell what else is on the page, not what the element holds.
+LAYOUT = re.compile(r"(?<![^\s])(?:has|no|with|without)[-_]\S+")
 ASIDE_TAGS = frozenset("head nav header footer aside form dialog menu".split())
+#: Elements that are never opened for an article inside them.
+CLOSED_TAGS = ASIDE_TAGS - {"header", "form"}
 MAIN_TAGS = frozenset(("article", "main"))
 #: Tags that start a new block of text.
 BLOCKS = frozenset(
@@ -47,6 +51,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 LOOSE = frozenset("p li dt dd tr td th option".split())
 
 
+def _names(attributes: str) -> str:
+    return " ".join(filter(None, (x for m in MARKS.finditer(attributes) for x in m.groups()))).lower()
+
+
 def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
     """Whether an element holds something other than the article.
 
@@ -56,30 +64,39 @@ def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
         return True
     if not attributes or tag in ("html", "body"):
         return False
-    names = " ".join(filter(None, (x for m in MARKS.finditer(attributes) for x in m.groups()))).lower()
+    names = LAYOUT.sub("", _names(attributes))
     parts = set(names.split() if tag in MAIN_TAGS else re.split(r"[^a-z0-9]+", names))
     return bool(parts & (ASIDE - {"header"} if in_main else ASIDE)) or bool(HIDDEN.search(attributes))
 
 
-def read_page(page: str) -> tuple[list[tuple[str, int, int]], list[str]]:
+def read_page(page: str, wrappers: frozenset[int] | None = None) -> tuple[list[tuple[str, int, int]], list[str]]:
     """Split a page into scored items and blocks of text.
 
     Items are (kind, count, block): ``count`` words of one kind in a block, or
     a tag, whose block is -1.
+
+    If all articles are in elements named like something else, such as a
+    sidebar, and hold more words than the text outside those, the page is read
+    again with these elements, ``wrappers`` by their places, taken as layout.
     """
-    has_main = re.search(r"<(article|main)\b", page, re.IGNORECASE) is not None
+    has_main = re.search(r"<(article|main)\b", page, re.IGNORECASE) is not None if wrappers is None else bool(wrappers)
+    free: set[str] = set()  # main tags outside such elements
+    around: defaultdict[int, set[int]] = defaultdict(set)  # places of the elements around the others, by their number
+    held: Counter[int] = Counter()  # words of the others, likewise
     items: list[tuple[str, int, int]] = []
     blocks: list[list[str]] = [[]]
-    opened: list[tuple[str, str]] = []  # (tag, what it holds)
+    opened: list[tuple[str, str, int]] = []  # (tag, what it holds, its place or number of elements around it)
 
     def place() -> str:
-        states = {state for _, state in opened}
+        states = {state for _, state, _ in opened}
         return "aside" if "aside" in states else "main" if "main" in states else "outside" if has_main else "plain"
 
     def text(part: str) -> None:
         where = place()
         if count := len(part.split()):
-            link = " link" if any(tag == "a" for tag, _ in opened) else ""
+            link = " link" if any(tag == "a" for tag, _, _ in opened) else ""
+            if inside := [n for _, state, n in opened if state == "held"]:
+                held[inside[-1]] += count
             items.append((f"word {where}{link}", count, len(blocks) - 1))
         if where != "aside":
             blocks[-1].append(part)
@@ -96,7 +113,7 @@ def read_page(page: str) -> tuple[list[tuple[str, int, int]], list[str]]:
             blocks.append([])
         elif tag in SPACES:
             blocks[-1].append(" ")
-        names = [t for t, _ in opened]
+        names = [t for t, _, _ in opened]
         if m[2]:
             if tag in names:
                 del opened[len(names) - 1 - names[::-1].index(tag) :]
@@ -106,13 +123,27 @@ def read_page(page: str) -> tuple[list[tuple[str, int, int]], list[str]]:
             while opened and (opened[-1][0] == "p" and tag in BLOCKS or opened[-1][0] == tag and tag in LOOSE):
                 opened.pop()
             if tag not in VOID:
-                in_main = any(state == "main" for _, state in opened)
-                state = "aside" if _is_aside(tag, m[4], in_main) else "main" if tag in MAIN_TAGS else ""
+                in_main = any(state == "main" for _, state, _ in opened)
+                aside = m.start() not in (wrappers or ()) and _is_aside(tag, m[4], in_main)
+                state = "aside" if aside else "main" if tag in MAIN_TAGS else ""
+                where = -1 if tag in CLOSED_TAGS or HIDDEN.search(m[4]) else m.start()
+                if state == "main":
+                    outer = [n for _, s, n in opened if s == "aside"]
+                    if not outer:
+                        free.add(tag)
+                    elif -1 not in outer and not _is_aside("div", m[4], False):
+                        state, where = "held", len(outer)
+                        around[where].update(outer)
                 if state or tag in BLOCKS or tag in LOOSE or tag == "a":
-                    opened.append((tag, state))
+                    opened.append((tag, state, where))
         items.append((f"tag {place()} {tag}", 1, -1))
     if at < len(page):
         text(html.unescape(page[at:]))
+    if wrappers is None and held and "article" not in free:
+        nearest = min(held)
+        larger = held[nearest] > sum(count for kind, count, _ in items if kind in ("word outside", "word main"))
+        if larger or not free:
+            return read_page(page, frozenset(around[nearest] if larger else ()))
     return items, [" ".join("".join(b).split()) for b in blocks]
 
 
