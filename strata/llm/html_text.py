@@ -73,7 +73,8 @@ def read_page(page: str, wrappers: frozenset[int] | None = None) -> tuple[list[t
     """Split a page into scored items and blocks of text.
 
     Items are (kind, count, block): ``count`` words of one kind in a block, or
-    a tag, whose block is -1.
+    a tag, whose block is -1.  Adverts, comments and the like inside an article
+    give no items, so that they cannot part it.
 
     If all articles are in elements named like something else, such as a
     sidebar, and hold more words than the text outside those, the page is read
@@ -88,7 +89,9 @@ def read_page(page: str, wrappers: frozenset[int] | None = None) -> tuple[list[t
     opened: list[tuple[str, str, int]] = []  # (tag, what it holds, its place or number of elements around it)
 
     def place() -> str:
-        states = {state for _, state, _ in opened}
+        states = [state for _, state, _ in opened if state]
+        if "aside" in states and "main" in states[: states.index("aside")]:
+            return "inner"
         return "aside" if "aside" in states else "main" if "main" in states else "outside" if has_main else "plain"
 
     def text(part: str) -> None:
@@ -97,8 +100,9 @@ def read_page(page: str, wrappers: frozenset[int] | None = None) -> tuple[list[t
             link = " link" if any(tag == "a" for tag, _, _ in opened) else ""
             if inside := [n for _, state, n in opened if state == "held"]:
                 held[inside[-1]] += count
-            items.append((f"word {where}{link}", count, len(blocks) - 1))
-        if where != "aside":
+            if where != "inner":
+                items.append((f"word {where}{link}", count, len(blocks) - 1))
+        if where not in ("aside", "inner"):
             blocks[-1].append(part)
 
     at = 0
@@ -113,7 +117,7 @@ def read_page(page: str, wrappers: frozenset[int] | None = None) -> tuple[list[t
             blocks.append([])
         elif tag in SPACES:
             blocks[-1].append(" ")
-        names = [t for t, _, _ in opened]
+        names, before = [t for t, _, _ in opened], place()
         if m[2]:
             if tag in names:
                 del opened[len(names) - 1 - names[::-1].index(tag) :]
@@ -136,7 +140,8 @@ def read_page(page: str, wrappers: frozenset[int] | None = None) -> tuple[list[t
                         around[where].update(outer)
                 if state or tag in BLOCKS or tag in LOOSE or tag == "a":
                     opened.append((tag, state, where))
-        items.append((f"tag {place()} {tag}", 1, -1))
+        if "inner" not in (before, after := place()):
+            items.append((f"tag {after} {tag}", 1, -1))
     if at < len(page):
         text(html.unescape(page[at:]))
     if wrappers is None and held and "article" not in free:
@@ -203,8 +208,11 @@ def example_pages() -> list[tuple[str, str]]:
     for i in range(120):
         title, parts = words(3, 9), [words(1, 60) for _ in range(rng.randint(1, 9))]
         layout = layouts[i % len(layouts)]
-        body = "".join(f"<p>{p}</p>" for p in parts)
-        page = layout.format(menu=links(rng.randint(3, 12)), note=words(3, 15), talk=words(10, 80), title=title, main=body)
+        body = [f"<p>{p}</p>" for p in parts]
+        if i % 4 > 1:
+            block = rng.choice(("<div class='ad'>{}</div>", "<div class='notice'><p>{}</p></div>", "<section class='comments'><p>{}</p></section>"))
+            body.insert(rng.randint(1, len(body)), block.format(words(10, 80)))
+        page = layout.format(menu=links(rng.randint(3, 12)), note=words(3, 15), talk=words(10, 80), title=title, main="".join(body))
         pages.append((f"<html><head><title>{title}</title></head>{page}</html>", "\n\n".join([title, *parts] if "{title}" in layout else parts)))
     return pages
 
