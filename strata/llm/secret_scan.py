@@ -271,7 +271,7 @@ def train(findings: list[tuple[str, int, int, bool]], epochs: int = 12, rate: fl
         net.shift -= 0.05 * float(gap.mean())
     best = pd.Series(_logistic(net.slope * raw + net.shift)[held]).groupby(of[cut:][held]).max()
     known = np.sort(best.to_numpy())
-    net.threshold = max(0.5, float(known[int((1 - RECALL) * len(known))])) if len(known) else 1.0
+    net.threshold = float(known[int((1 - RECALL) * len(known))]) if len(known) else 1.0
     return net
 
 
