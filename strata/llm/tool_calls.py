@@ -9,6 +9,7 @@ uses.  Logs often hold these out of order.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -20,35 +21,89 @@ from strata.llm.storage import stored
 CALL = "struct<id:string,name:string,arguments:string,after:string>"
 TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
 
+#: Keywords of JSON Schema that are checked, those that hold further schemas, and those that only describe.
+CHECKED = frozenset(
+    "type enum const minimum maximum exclusiveMinimum exclusiveMaximum multipleOf minLength maxLength pattern minItems maxItems uniqueItems"
+    " required minProperties maxProperties".split()
+)
+NESTED = frozenset("properties additionalProperties items anyOf oneOf allOf not".split())
+DESCRIBING = frozenset("title description default examples format deprecated readOnly writeOnly $schema $id $comment $defs definitions".split())
+
 
 def canonical(value: object) -> str:
     """JSON with sorted keys, no spaces and no escapes that are not needed."""
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
-def schema_errors(value: object, schema: dict, path: str = "$") -> list[str]:
-    """Where ``value`` breaks a JSON Schema (types, enum, bounds, required and unknown properties, items)."""
+def unchecked(schema: dict | bool) -> set[str]:
+    """Keywords anywhere in a JSON Schema that :func:`schema_errors` cannot check."""
+    if isinstance(schema, bool):
+        return set()
+    found = set(schema) - CHECKED - NESTED - DESCRIBING
+    try:
+        re.compile(schema.get("pattern", ""))
+    except re.error:
+        found.add("pattern")
+    for name in NESTED & set(schema):
+        part = schema[name]
+        if name == "items" and isinstance(part, list):
+            found.add("items")
+            continue
+        for inner in part.values() if name == "properties" else part if isinstance(part, list) else [part]:
+            found |= unchecked(inner)
+    return found
+
+
+def _same(a: object, b: object) -> bool:
+    return a == b and isinstance(a, bool) == isinstance(b, bool)
+
+
+def schema_errors(value: object, schema: dict | bool, path: str = "$") -> list[str]:
+    """Where ``value`` breaks a JSON Schema, as far as its keywords are not :func:`unchecked`."""
+    if isinstance(schema, bool):
+        return [] if schema else [f"{path}: not allowed"]
     kinds = schema.get("type", [])
     kinds = [kinds] if isinstance(kinds, str) else kinds
     fits = [k for k in kinds if isinstance(value, TYPES[k]) and not (isinstance(value, bool) and k in ("integer", "number"))]
     if kinds and not fits:
         return [f"{path}: not {' or '.join(kinds)}"]
     errors = []
-    if "enum" in schema and value not in schema["enum"]:
+    if "enum" in schema and value not in schema["enum"] or "const" in schema and not _same(value, schema["const"]):
         errors.append(f"{path}: not an allowed value")
     if isinstance(value, (int, float)) and not isinstance(value, bool):
         if value < schema.get("minimum", value) or value > schema.get("maximum", value):
             errors.append(f"{path}: out of bounds")
+        elif "exclusiveMinimum" in schema and value <= schema["exclusiveMinimum"] or "exclusiveMaximum" in schema and value >= schema["exclusiveMaximum"]:
+            errors.append(f"{path}: out of bounds")
+        if "multipleOf" in schema and abs(value / schema["multipleOf"] - round(value / schema["multipleOf"])) > 1e-9:
+            errors.append(f"{path}: not a multiple of {schema['multipleOf']}")
+    for kind, least, most in ((str, "minLength", "maxLength"), (list, "minItems", "maxItems"), (dict, "minProperties", "maxProperties")):
+        if isinstance(value, kind) and not schema.get(least, 0) <= len(value) <= schema.get(most, len(value)):
+            errors.append(f"{path}: wrong length")
+    if isinstance(value, str) and "pattern" in schema and "pattern" not in unchecked({"pattern": schema["pattern"]}) and not re.search(schema["pattern"], value):
+        errors.append(f"{path}: does not match the pattern")
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         errors += [f"{path}.{name}: missing" for name in schema.get("required", []) if name not in value]
         for name, part in value.items():
             if name in known:
                 errors += schema_errors(part, known[name], f"{path}.{name}")
-            elif schema.get("additionalProperties") is False:
-                errors.append(f"{path}.{name}: unknown")
-    if isinstance(value, list) and "items" in schema:
-        errors += [e for i, part in enumerate(value) for e in schema_errors(part, schema["items"], f"{path}[{i}]")]
+            elif others is False:
+                if "patternProperties" not in schema:
+                    errors.append(f"{path}.{name}: unknown")
+            elif "patternProperties" not in schema:
+                errors += schema_errors(part, others, f"{path}.{name}")
+    if isinstance(value, list):
+        if isinstance(schema.get("items"), (dict, bool)):
+            errors += [e for i, part in enumerate(value) for e in schema_errors(part, schema["items"], f"{path}[{i}]")]
+        if schema.get("uniqueItems") and len({canonical(part) for part in value}) < len(value):
+            errors.append(f"{path}: repeated items")
+    errors += [e for part in schema.get("allOf", []) for e in schema_errors(value, part, path)]
+    for name, right in (("anyOf", lambda n: n > 0), ("oneOf", lambda n: n == 1), ("not", lambda n: n == 0)):
+        if name in schema and not unchecked({name: schema[name]}):
+            parts = [schema[name]] if name == "not" else schema[name]
+            if not right(sum(not schema_errors(value, part, path) for part in parts)):
+                errors.append(f"{path}: breaks {name}")
     return errors
 
 
@@ -57,7 +112,9 @@ def _argument_errors(arguments: str | None, schema: str | None) -> str | None:
     if schema is None:
         return "unknown tool"
     try:
-        errors = schema_errors(json.loads(arguments or ""), json.loads(schema))
+        rules = json.loads(schema)
+        errors = schema_errors(json.loads(arguments or ""), rules)
+        errors += [f"not checked: {name}" for name in sorted(unchecked(rules))]
     except ValueError:
         return "not JSON"
     return "; ".join(errors) or None
