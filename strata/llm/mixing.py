@@ -55,8 +55,10 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     capped = F.coalesce(F.sum("cap").over(full_first), F.lit(0))
     open_weight = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(full_first), F.lit(0))
     rows = rows.withColumn("level", level).withColumn("rate", (budget - capped) / open_weight)
-    # The first source that stays under its cap sets the rate for all from there on.
-    rate = F.min(F.when(F.col("rate") <= F.col("level"), F.struct("level", "rate"))).over(everything)["rate"]
+    # The first source that stays under its cap sets the rate for all from there on; of sources
+    # with one level, it is the last, before which the fewest words are left.
+    lowest = F.min(F.when(F.col("rate") <= F.col("level"), F.struct("level", (-F.col("rate")).alias("fall")))).over(everything)
+    rate = -lowest["fall"]
     target = F.least(F.col("cap").cast("double"), F.coalesce(F.col("weight") * rate, F.col("cap").cast("double")))
     return rows.select("source", F.col("size").alias("source_size"), "n", target.alias("target"))
 
