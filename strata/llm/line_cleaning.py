@@ -28,10 +28,13 @@ NAVIGATION = r"(^|\s)(\||»|›|·|•|::|/)(?=\s|$)"
 #: Phrases of notices around the text, looked for in lines of at most 40 words.
 BOILERPLATE = (
     r"(?i)\b(lorem ipsum|all rights reserved|enable javascript|javascript is disabled|accept (all )?cookies|use of cookies"
-    r"|cookie policy|privacy policy|terms of (use|service)|sign (in|up) to|log in to|subscribe to our|share (this )?on|click here)"
+    r"|cookie policy|privacy policy|terms of (use|service)|sign (in|up) to|log in to|subscribe to our|share (this )?on|click here"
+    r"|tous droits réservés|accepter (tous )?les cookies|politique de confidentialité|conditions d'utilisation|cliquez ici"
+    r"|alle rechte vorbehalten|cookies akzeptieren|datenschutzerklärung|nutzungsbedingungen|hier klicken"
+    r"|todos los derechos reservados|aceptar (todas )?las cookies|política de privacidad|términos de uso|haga clic aquí)"
 )
 #: Words closed by symbols or by several exclamation or question marks.
-BAD_ENDING = r"([#*$%&<>^~]{2,}|[!?]{2,})(?=\s|$)"
+BAD_ENDING = r"(?<![#*$%&<>^~])[#*$%&<>^~]{2,}+(?=\s|$)|(?<![!?])[!?]{2,}+(?=\s|$)"
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
