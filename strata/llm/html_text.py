@@ -22,21 +22,24 @@ from pyspark.sql import functions as F
 from strata.session import read_table
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|textarea|select|button|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|textarea|select|button|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][a-z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+)>|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 #: Names in class, id and role that mark what is not the article.
 ASIDE = frozenset(
     "ad ads advert advertisement advertising adsense banner sponsor sponsored promo promotion cookie cookies consent gdpr notice notices alert"
     " sidebar widget menu nav navbar navigation breadcrumb breadcrumbs header masthead topbar footer comment comments disqus respond reply replies"
-    " share sharing social related recommended newsletter subscribe signup login popup modal overlay toolbar pagination pager search complementary contentinfo".split()
+    " share sharing social related recommended newsletter subscribe signup login popup modal overlay toolbar pagination pager search complementary contentinfo"
+    " fusszeile kopfzeile seitenleiste werbung anzeige hinweis kommentare publicite entete commentaires publicidad cabecera lateral comentarios".split()
 )
 #: Names such as has-sidebar tell what else is on the page, not what the element holds.
 LAYOUT = re.compile(r"(?<![^\s])(?:has|no|with|without)[-_]\S+")
 ASIDE_TAGS = frozenset("head nav header footer aside form dialog menu".split())
+#: Inside an article these have ids that tell their topic, such as related-work.
+TOPICS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 #: Elements that are never opened for an article inside them.
 CLOSED_TAGS = ASIDE_TAGS - {"header", "form"}
 MAIN_TAGS = frozenset(("article", "main"))
@@ -51,8 +54,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 LOOSE = frozenset("p li dt dd tr td th option".split())
 
 
-def _names(attributes: str) -> str:
-    return " ".join(filter(None, (x for m in MARKS.finditer(attributes) for x in m.groups()))).lower()
+def _names(attributes: str, with_id: bool = True) -> str:
+    """What the attributes call an element, by class, role and, if wanted, id."""
+    found = (m for m in MARKS.finditer(attributes) if with_id or m[1].lower() != "id")
+    return " ".join(m[2] or m[3] or m[4] or "" for m in found).lower()
 
 
 def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
@@ -64,7 +69,7 @@ def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
         return True
     if not attributes or tag in ("html", "body"):
         return False
-    names = LAYOUT.sub("", _names(attributes))
+    names = LAYOUT.sub("", _names(attributes, not (in_main and tag in TOPICS)))
     parts = set(names.split() if tag in MAIN_TAGS else re.split(r"[^a-z0-9]+", names))
     return bool(parts & (ASIDE - {"header"} if in_main else ASIDE)) or bool(HIDDEN.search(attributes))
 
@@ -86,20 +91,37 @@ def read_page(page: str, wrappers: frozenset[int] | None = None) -> tuple[list[t
     held: Counter[int] = Counter()  # words of the others, likewise
     items: list[tuple[str, int, int]] = []
     blocks: list[list[str]] = [[]]
-    opened: list[tuple[str, str, int]] = []  # (tag, what it holds, its place or number of elements around it)
+    opened: list[tuple[str, str, int, str]] = []  # (tag, what it holds, its place or number of elements around it, the kind of text in it)
+    tags: Counter[str] = Counter()  # opened elements by tag, and by what they hold
+    numbers: list[int] = []  # of the opened elements that hold an article
 
     def place() -> str:
-        states = [state for _, state, _ in opened if state]
-        if "aside" in states and "main" in states[: states.index("aside")]:
-            return "inner"
-        return "aside" if "aside" in states else "main" if "main" in states else "outside" if has_main else "plain"
+        return opened[-1][3] if opened else "outside" if has_main else "plain"
+
+    def enter(tag: str, state: str, where: int) -> None:
+        inside = place()
+        if state == "aside" and inside not in ("aside", "inner"):
+            inside = "inner" if inside == "main" else "aside"
+        elif state == "main" and inside not in ("aside", "inner"):
+            inside = "main"
+        opened.append((tag, state, where, inside))
+        tags.update((tag, f"/{state}"))
+        if state == "held":
+            numbers.append(where)
+
+    def leave() -> str:
+        tag, state, _, _ = opened.pop()
+        tags.subtract((tag, f"/{state}"))
+        if state == "held":
+            numbers.pop()
+        return tag
 
     def text(part: str) -> None:
         where = place()
         if count := len(part.split()):
-            link = " link" if any(tag == "a" for tag, _, _ in opened) else ""
-            if inside := [n for _, state, n in opened if state == "held"]:
-                held[inside[-1]] += count
+            link = " link" if tags["a"] else ""
+            if numbers:
+                held[numbers[-1]] += count
             if where != "inner":
                 items.append((f"word {where}{link}", count, len(blocks) - 1))
         if where not in ("aside", "inner"):
@@ -117,29 +139,27 @@ def read_page(page: str, wrappers: frozenset[int] | None = None) -> tuple[list[t
             blocks.append([])
         elif tag in SPACES:
             blocks[-1].append(" ")
-        names, before = [t for t, _, _ in opened], place()
+        before = place()
         if m[2]:
-            if tag in names:
-                del opened[len(names) - 1 - names[::-1].index(tag) :]
+            while tags[tag] and leave() != tag:
+                pass
         else:
-            if tag == "body":
-                opened.clear()
-            while opened and (opened[-1][0] == "p" and tag in BLOCKS or opened[-1][0] == tag and tag in LOOSE):
-                opened.pop()
+            while opened and (tag == "body" or opened[-1][0] == "p" and tag in BLOCKS or opened[-1][0] == tag and tag in LOOSE):
+                leave()
             if tag not in VOID:
-                in_main = any(state == "main" for _, state, _ in opened)
+                in_main = tags["/main"] > 0
                 aside = m.start() not in (wrappers or ()) and _is_aside(tag, m[4], in_main)
                 state = "aside" if aside else "main" if tag in MAIN_TAGS else ""
                 where = -1 if tag in CLOSED_TAGS or HIDDEN.search(m[4]) else m.start()
                 if state == "main":
-                    outer = [n for _, s, n in opened if s == "aside"]
+                    outer = [n for _, s, n, _ in opened if s == "aside"]
                     if not outer:
                         free.add(tag)
                     elif -1 not in outer and not _is_aside("div", m[4], False):
                         state, where = "held", len(outer)
                         around[where].update(outer)
                 if state or tag in BLOCKS or tag in LOOSE or tag == "a":
-                    opened.append((tag, state, where))
+                    enter(tag, state, where)
         if "inner" not in (before, after := place()):
             items.append((f"tag {after} {tag}", 1, -1))
     if at < len(page):
