@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from fractions import Fraction
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -32,7 +33,21 @@ DESCRIBING = frozenset("title description default examples format deprecated rea
 
 def canonical(value: object) -> str:
     """JSON with sorted keys, no spaces and no escapes that are not needed."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+
+
+def _no_number(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def parsed(text: str | None) -> object:
+    """Read JSON; NaN, infinities and values nested too deeply to be written again are errors too."""
+    try:
+        value = json.loads(text or "", parse_constant=_no_number)
+        canonical(value)
+    except RecursionError:
+        raise ValueError("nested too deeply") from None
+    return value
 
 
 def unchecked(schema: dict | bool) -> set[str]:
@@ -58,6 +73,10 @@ def _same(a: object, b: object) -> bool:
     return a == b and isinstance(a, bool) == isinstance(b, bool)
 
 
+def _is_multiple(value: float, step: float) -> bool:
+    return (Fraction(str(value)) / Fraction(str(step))).denominator == 1
+
+
 def schema_errors(value: object, schema: dict | bool, path: str = "$") -> list[str]:
     """Where ``value`` breaks a JSON Schema, as far as its keywords are not :func:`unchecked`."""
     if isinstance(schema, bool):
@@ -75,7 +94,7 @@ def schema_errors(value: object, schema: dict | bool, path: str = "$") -> list[s
             errors.append(f"{path}: out of bounds")
         elif "exclusiveMinimum" in schema and value <= schema["exclusiveMinimum"] or "exclusiveMaximum" in schema and value >= schema["exclusiveMaximum"]:
             errors.append(f"{path}: out of bounds")
-        if "multipleOf" in schema and abs(value / schema["multipleOf"] - round(value / schema["multipleOf"])) > 1e-9:
+        if "multipleOf" in schema and not _is_multiple(value, schema["multipleOf"]):
             errors.append(f"{path}: not a multiple of {schema['multipleOf']}")
     for kind, least, most in ((str, "minLength", "maxLength"), (list, "minItems", "maxItems"), (dict, "minProperties", "maxProperties")):
         if isinstance(value, kind) and not schema.get(least, 0) <= len(value) <= schema.get(most, len(value)):
@@ -112,11 +131,15 @@ def _argument_errors(arguments: str | None, schema: str | None) -> str | None:
     if schema is None:
         return "unknown tool"
     try:
-        rules = json.loads(schema)
-        errors = schema_errors(json.loads(arguments or ""), rules)
-        errors += [f"not checked: {name}" for name in sorted(unchecked(rules))]
+        value = parsed(arguments)
     except ValueError:
         return "not JSON"
+    try:
+        rules = parsed(schema)
+        errors = schema_errors(value, rules)
+        errors += [f"not checked: {name}" for name in sorted(unchecked(rules))]
+    except (ValueError, TypeError, AttributeError, KeyError, ArithmeticError, RecursionError):
+        return "damaged schema"
     return "; ".join(errors) or None
 
 
@@ -131,7 +154,7 @@ def _message(role: str | None, text: str | None, calls: str | None, answers: str
         message["tool_calls"] = json.loads(calls)
         for call in message["tool_calls"]:
             try:
-                call["arguments"] = json.loads(call.get("arguments") or "")
+                call["arguments"] = parsed(call.get("arguments"))
             except ValueError:
                 pass  # kept as the text it is, and reported as a fault of the call
     if answers is not None:
@@ -185,7 +208,7 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
 
     A result comes right behind its call, and a call behind the results it
     uses.  Faults: arguments that break their schema, a tool without schema, an
-    identifier used by several calls (the earliest counts), a chain of calls
+    a schema that is damaged, an identifier used by several calls (the earliest counts), a chain of calls
     without end, a call without result, a result without call.  Messages with
     faults keep their place.  NULL roles and texts stay NULL in the JSON; a NULL
     conversation is never linked.  Repeated rows stay, each with its place.
