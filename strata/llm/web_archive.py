@@ -225,7 +225,9 @@ def read_archives(packages: DataFrame) -> DataFrame:
 
     schema = ", ".join(f"{name} {kind}" for name, kind in RECORD.items())
     found = packages.select("path").mapInArrow(ranges, "path string, start long, sizes array<long>")
-    return found.repartition(F.col("path"), F.col("start")).mapInArrow(records, schema)
+    # With a number, adaptive execution does not put these few but heavy rows back into one task.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return found.repartition(tasks, F.col("path"), F.col("start")).mapInArrow(records, schema)
 
 
 #: Columns of the records read back.
