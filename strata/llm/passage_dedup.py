@@ -3,8 +3,8 @@
 A gear hash rolls over the text and depends on its last few bytes only.  A
 chunk starts at every word where this hash is smallest among its neighbours, so
 the same passage is cut the same way wherever it stands, whatever was inserted
-before it.  Chunks with equal digests in several documents are repeats, and
-neighbouring ones are joined to passages.
+before it.  Chunks with equal digests are repeats, in several documents or in
+one, and neighbouring ones are joined to passages.
 """
 
 from __future__ import annotations
@@ -98,13 +98,14 @@ def chunks(docs: DataFrame, row_column: str, id_column: str, text_column: str) -
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", row_column: str | None = None) -> DataFrame:
-    """Find the passages that several documents share.
+    """Find the passages that occur more than once, in several documents or in one.
 
     One row per passage and document: the id, ``start`` and ``stop`` in words
     (stop exclusive), ``n_words``, ``n_repeated`` (those of its words that an
-    earlier document has too), ``first_id`` (the smallest id that shares part
-    of it) and ``spare``, the stretches to remove so that each chunk stays in
-    its first document only.  Documents rank by id, NULL last, then by row.
+    earlier document or an earlier part of this one has too), ``first_id`` (the
+    smallest id that shares part of it) and ``spare``, the stretches to remove so
+    that each chunk stays in its first place only.  Places rank by id, NULL last,
+    then by row and start.
 
     Equal chunks are first reduced to one row per digest.  NULL, empty and
     unshared texts give no rows; rows that repeat an id are documents of their
@@ -114,14 +115,14 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         row_column = free_name(docs, "row")
         docs = docs.withColumn(row_column, F.monotonically_increasing_id())
     cut = stored(chunks(docs, row_column, id_column, text_column), "chunks")
-    rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
-    shared = cut.groupBy("digest").agg(F.min(rank).alias("first"), F.min("row").alias("low"), F.max("row").alias("high"))
-    shared = shared.where("low <> high").select("digest", F.col("first.row").alias("first_row"), F.col("first.id").alias("first_id"))
+    rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row", "start")
+    shared = cut.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
+    shared = shared.where("n > 1").select("digest", F.col("first.row").alias("first_row"), F.col("first.start").alias("first_start"), F.col("first.id").alias("first_id"))
     found = cut.join(stored(shared, "digests"), "digest")
     ordered = Window.partitionBy("row").orderBy("start")
     fresh = F.coalesce(F.col("start") != F.lag("stop").over(ordered), F.lit(True))
     runs = found.withColumn("fresh", fresh.cast("int")).withColumn("run", F.sum("fresh").over(ordered))
-    spare = F.when(F.col("row") != F.col("first_row"), F.struct("start", "stop"))
+    spare = F.when((F.col("row") != F.col("first_row")) | (F.col("start") != F.col("first_start")), F.struct("start", "stop"))
     passages = runs.groupBy("row", "run").agg(
         F.first("id").alias(id_column),
         F.min("start").alias("start"),
@@ -157,7 +158,7 @@ def cut_words(text: Column, spans: Column) -> Column:
 
 
 def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Documents with each shared passage left in its first document only.
+    """Documents with each repeated passage left in its first place only.
 
     All rows and columns stay; a document that holds nothing of its own ends up
     with an empty text.
@@ -171,5 +172,5 @@ def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_c
 
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Passages that several ``documents`` share, one row per passage and document."""
+    """Passages that ``documents`` repeat, one row per passage and document."""
     return repeated_passages(read_table(spark, folder, "documents")).drop("row", "spare")
