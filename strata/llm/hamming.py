@@ -15,7 +15,7 @@ import numpy as np
 #: A group of at most this many fingerprints is compared directly.
 LEAF = 256
 #: Comparisons held in memory at once.
-BLOCK = 1 << 21
+BLOCK = 1 << 20
 
 
 def distances(fingerprints: np.ndarray, vantage: np.uint64) -> np.ndarray:

@@ -26,9 +26,9 @@ from strata.session import read_table
 SEED = 42
 #: Shingles whose bits are counted at once.
 COUNTED = 1 << 16
-#: Vantage fingerprints are chosen from at most this many, taken in hash order.
-SAMPLE = 8192
-#: Fingerprints that a shard owns, about.
+#: Vantage fingerprints are chosen from this many for each shard, taken in hash order.
+SAMPLE = 64
+#: Fingerprints that a shard owns at least, about.
 SHARD = 8192
 
 
@@ -72,14 +72,16 @@ def linked_groups(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     ``fingerprints`` has one long column ``fingerprint`` without repeats.
     Returns ``fingerprint, root`` for those that reach a smaller one.
 
-    A vantage-point tree, built from a bounded sample, deals the fingerprints
-    out to shards; those near a border also visit the shards across it.  Each
+    A vantage-point tree, built from a sample, deals the fingerprints out to
+    shards; those near a border also visit the shards across it.  Shards and
+    sample grow with the square root of the count, so that visits stay rare and
+    the driver holds little (4 MB for ten billion fingerprints).  Each
     shard searches its own tree and reports one link per linked fingerprint
     rather than all pairs, and the links are then joined across shards.
     """
     count = fingerprints.count()
-    depth = max(0, math.ceil(math.log2(max(1, count) / SHARD)))
-    sample = fingerprints.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(SAMPLE).collect()
+    depth = max(0, math.ceil(math.log2(max(1, count) / max(SHARD, 8 * math.isqrt(count)))))
+    sample = fingerprints.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(max(SHARD, SAMPLE << depth)).collect()
     tree = hamming.build_tree(np.array([r[0] for r in sample], np.int64).view(np.uint64), depth) if count else []
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
