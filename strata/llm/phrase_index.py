@@ -14,7 +14,6 @@ case, kept as 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.storage import free_name, stored, stored_for_now
+from strata.llm.word_hashes import byte_set, hash_words
 from strata.session import read_table
 
 #: Bytes of text in a shard, about; a longer document has a shard of its own.
-SHARD_BYTES = 8 << 20
-#: Bytes whose terms are hashed at once.
-PIECE = 1 << 20
+SHARD_BYTES = 2 << 20
 #: Marks the rows that describe documents instead of terms.
 DOCUMENT = 0
 #: Words of a phrase item sent to the executors as one row; longer items are cut into overlapping rows.
@@ -37,51 +35,12 @@ BLOCK_WORDS = 500_000
 #: Candidate starts held in memory at once.
 CANDIDATES = 1 << 20
 
-IS_WORD = np.zeros(256, bool)
-IS_WORD[[*b"0123456789", *b"abcdefghijklmnopqrstuvwxyz", *range(128, 256)]] = True
-CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
-
-
-@lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash's base and of its inverse, 2**bits of each."""
-    out = []
-    for base in (BASE, INVERSE):
-        run = np.full(1 << bits, base, np.uint64)
-        run[0] = 1
-        out.append(np.multiply.accumulate(run))
-    return out[0], out[1]
+IS_WORD = byte_set(*b"0123456789", *b"abcdefghijklmnopqrstuvwxyz", *range(128, 256))
 
 
 def terms(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first byte of each term of a text, in order.
-
-    A term's hash is a polynomial over its bytes, taken from running sums, so
-    that all terms of a piece are hashed at once.
-    """
-    raw = np.frombuffer(text.lower(), np.uint8)
-    hashes, firsts, at = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
-    while at < len(raw):
-        end = min(len(raw), at + PIECE)
-        while end < len(raw) and IS_WORD[raw[end]]:  # a piece ends between terms
-            rest = np.flatnonzero(~IS_WORD[raw[end : end + PIECE]])
-            end = end + int(rest[0]) if len(rest) else min(len(raw), end + PIECE)
-        piece = raw[at:end]
-        power, inverse = _powers(max(20, int(len(piece)).bit_length()))
-        inside = np.zeros(len(piece) + 2, np.int8)
-        inside[1:-1] = IS_WORD[piece]
-        change = np.flatnonzero(np.diff(inside))
-        start, stop = change[::2], change[1::2]
-        sums = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(CODES[piece] * power[: len(piece)], out=sums[1:])
-        value = (sums[stop] - sums[start]) * inverse[start]
-        value ^= value >> np.uint64(31)
-        hashes.append(np.maximum(value, np.uint64(1)))
-        firsts.append(start + at)
-        at = end
-    return np.concatenate(hashes), np.concatenate(firsts)
+    """Hash and first byte of each term of a text, in order."""
+    return hash_words(np.frombuffer(text.lower(), np.uint8), IS_WORD)[:2]
 
 
 def _shard_rows(shard: int, ids: pa.Array, texts: list[bytes], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -218,6 +177,8 @@ def find_phrases(index: DataFrame, items: DataFrame, id_column: str, text_column
         vocabulary = spark.createDataFrame([(DOCUMENT,), *((int(t),) for t in phrases.vocabulary)], "term long")
         kept = index.join(F.broadcast(vocabulary), "term", "left_semi")
         part = kept.groupBy("shard").applyInArrow(_searcher(phrases, slop), f"shard long, place int, id {id_type}, n_words long, matches array<struct<item:string,start:int,stop:int>>")
+        if blocks > 1:  # a stored result needs the block's phrases no longer
+            part = stored(part, "found")
         found = part if found is None else found.unionByName(part)
     if blocks > 1:
         found = found.groupBy("shard", "place").agg(F.first("id").alias("id"), F.first("n_words").alias("n_words"), F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches"))

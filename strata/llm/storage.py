@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import new_run_dir
 
+#: Bytes handed to Python at once, about.
+BATCH_BYTES = 8 << 20
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder on shared storage and read it back.
@@ -31,6 +34,14 @@ def stored_for_now(df: DataFrame, label: str) -> Iterator[DataFrame]:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let this session hand texts to Python a few megabytes at a time.
+
+    By default a batch may hold 64 MB, which each Python worker then keeps several times over.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """``base``, with underscores added until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}
