@@ -110,14 +110,16 @@ def write_staging_tables(batch_rows: DataFrame, root: str) -> None:
     run_side_by_side(tasks)
 
 
-def read_staging_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A staging table written by the loader (empty when nothing was staged)."""
+def read_staging_table(spark: SparkSession, root: str, table: str, batch: int | None = None) -> DataFrame:
+    """A staging table written by the loader, or one batch of it (empty when nothing was staged)."""
     target = next(t for t in STAGING_TARGETS.values() if t.table == table)
     schema = ", ".join(
         [f"`{c}` {'bigint' if c in target.integer_columns else 'string'}" for c in target.columns]
         + ["filename string", "editor string", "modify_date timestamp"]
     )
-    return read_state(spark, f"{root}/staging/{table}", schema)
+    if batch is None:
+        return read_state(spark, f"{root}/staging/{table}", schema)
+    return read_state(spark, f"{root}/staging/{table}", f"{schema}, batch_id int").filter(F.col("batch_id") == batch).drop("batch_id")
 
 
 class LineIngestor:
@@ -204,9 +206,13 @@ class LineIngestor:
             df = df.filter(F.col("batch_id").isin(*batches))
         return df.select(*OUTPUT_COLUMNS)
 
-    def staging_table(self, table: str) -> DataFrame:
-        """Rows appended to one staging table, typed, with the audit columns."""
-        return read_staging_table(self.spark, self.root, table)
+    def committed(self) -> list[int]:
+        """Numbers of the batches that are loaded completely."""
+        return self._ids("commits")
+
+    def staging_table(self, table: str, batch: int | None = None) -> DataFrame:
+        """Rows appended to one staging table (by one batch), typed, with the audit columns."""
+        return read_staging_table(self.spark, self.root, table, batch)
 
     def quarantine(self) -> DataFrame:
         """Lines kept out of staging because a whole-number field failed."""

@@ -126,6 +126,11 @@ class Promoter:
         top = log.agg(F.max("batch_id")).first()[0]
         return 0 if top is None else int(top) + 1
 
+    def committed_batches(self) -> list[int]:
+        """Numbers of the batches that are completely stored."""
+        log = read_state(self.spark, f"{self.root}/promoted", "filename string, batch_id int")
+        return sorted(r.batch_id for r in log.select("batch_id").distinct().collect())
+
     def new_changes(self, staged: DataFrame) -> DataFrame:
         """Staged rows of files not promoted yet."""
         log = self._read("promoted")

@@ -4,10 +4,15 @@ Every run extracts the nine datasets from the stored responses and lands the
 fetch dates that no earlier run landed, as CSV.  Streams then append the new
 files to staging and promote them to one warehouse table per dataset, and the
 four marts are published as views whose names stay the same from run to run.
+Files that others landed, given as a log of their lines, join them in staging.
+
+A fetch date lands once, as one delivery.  Regular runs therefore take only
+dates that are over, as more responses may still arrive for the current one.
 """
 
 from __future__ import annotations
 
+import datetime
 import uuid
 import zlib
 from dataclasses import replace
@@ -16,15 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.functions.numbers import is_bad_number
 from strata.functions.timeparts import utc_date
 from strata.plans.extract import DATASETS, LISTING_DATASETS, counted_documents, explode_rows, stored_envelope
+from strata.plans.ingest import LineIngestor
 from strata.plans.promote import NAME_LISTS, WAREHOUSE, Promoter
 from strata.plans.views import create_layer, publish_marts
 from strata.session import path_exists, read_state, read_table, run_side_by_side, state_dir
 from strata.sources.catalog import register_table
 from strata.sources.landing import STAGING_TARGETS, land_csv
 from strata.streaming.loading import auto_ingest, promote_stream
-from strata.streaming.sources import ANY_AGE, run_available
+from strata.streaming.sources import ANY_AGE, run_available, write_batch_partition
 
 MART_TABLES = ("item_categories", "item_tags", "item_metrics", "item_families", "cohort_families")
 
@@ -49,14 +56,23 @@ class CatalogRefresh:
             for d in STAGING_TARGETS
         }
 
-    def run(self, responses: DataFrame) -> None:
-        """Take everything new from ``responses`` through to the marts."""
+    def run(self, responses: DataFrame, before: datetime.date | None = None, lines: DataFrame | None = None) -> None:
+        """Take everything new from ``responses`` and ``lines`` through to the marts.
+
+        Only fetch dates earlier than ``before`` land.  Leave it out if no
+        response can arrive any more for a date in ``responses``: a date never
+        lands twice, so later ones would be left out.
+        """
+        if before is not None:
+            responses = responses.filter(utc_date("requested_at") < F.lit(before))
+        if lines is not None:
+            self._stage_lines(lines)
         work = f"{self.root}/runs/{uuid.uuid4().hex[:12]}"
         run_side_by_side(lambda n=n: self._land(responses, n, f"{work}/{n}") for n in DATASETS)
         landed = [d for d in STAGING_TARGETS if path_exists(self.spark, f"{self.root}/landing/{d}")]
         for query in [self._ingest(d) for d in landed]:
             run_available(query)
-        for query in [self._promote(d) for d in landed if path_exists(self.spark, self._staging(d))]:
+        for query in [self._promote(d) for d in STAGING_TARGETS if path_exists(self.spark, self._staging(d))]:
             run_available(query)
         self._publish()
 
@@ -83,6 +99,29 @@ class CatalogRefresh:
                 land_csv(part, f"{self.root}/landing/{dataset}", spec.header, spec.landed, replace_partitions=True)
                 days.write.mode("append").parquet(f"{self.root}/landed/{dataset}")
 
+    def _stage_lines(self, lines: DataFrame) -> None:
+        """Load the files of a line log that no earlier run loaded.
+
+        Unreadable lines stay in quarantine.  The batches count down from -1, as
+        those of landed folders count up in the same tables.
+        """
+        ingestor = LineIngestor(self.spark, f"{self.root}/lines")
+        ingestor.run(lines)
+        copied = {r.batch for r in read_state(self.spark, f"{self.root}/lines/copied", "batch int").collect()}
+        for batch in sorted(set(ingestor.committed()) - copied):
+
+            def copy(dataset: str, batch: int = batch) -> None:
+                table = STAGING_TARGETS[dataset].table
+                rows = ingestor.staging_table(table, batch).filter(F.col("filename").startswith(f"{dataset}/"))
+                if dataset == "item_metrics":
+                    write_batch_partition(rows.filter(is_bad_number("value")), f"{self.root}/lines/quarantined_metrics", batch)
+                    rows = rows.filter(~is_bad_number("value"))
+                if not rows.isEmpty():
+                    write_batch_partition(rows.withColumn("dataset", F.lit(dataset)), f"{self.root}/staging/{table}", -1 - batch, ["dataset"])
+
+            run_side_by_side(lambda d=d: copy(d) for d in STAGING_TARGETS)
+            self.spark.createDataFrame([(batch,)], "batch int").coalesce(1).write.mode("append").parquet(f"{self.root}/lines/copied")
+
     def _ingest(self, dataset: str) -> StreamingQuery:
         staging = f"{self.root}/staging/{STAGING_TARGETS[dataset].table}"
         return auto_ingest(self.spark, f"{self.root}/landing", dataset, staging, f"{self.root}/checkpoints/ingest-{dataset}")
@@ -133,10 +172,14 @@ class CatalogRefresh:
         return dict(zip(self.promoters, zip(counts[::2], counts[1::2], strict=True), strict=True))
 
 
-def catalog_refresh(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
-    """Stored responses to published marts in one run; returns rows per table and layer."""
+def catalog_refresh(spark: SparkSession, responses: DataFrame, root: str, lines: DataFrame | None = None) -> DataFrame:
+    """Stored responses and landed files to published marts; returns rows per table and layer.
+
+    Safe to repeat over one state at any time: it takes the fetch dates before
+    the current one (UTC) that no earlier run landed.
+    """
     refresh = CatalogRefresh(spark, root)
-    refresh.run(responses)
+    refresh.run(responses, datetime.datetime.now(datetime.UTC).date(), lines)
     counted = [("staging", t, lambda t=t: spark.read.parquet(f"{root}/staging/{t}").count()) for t in refresh.staging_tables()]
     counted += [("warehouse", d, lambda d=d: refresh.promoters[d].table().count()) for d in refresh.warehouse_tables()]
     counted += [("mart", name, mart.count) for name, mart in refresh.marts().items()]
@@ -167,8 +210,9 @@ FIRST_RUN_UNTIL = "2026-11-01T00:00:00Z"
 
 
 def catalog_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    """Stored responses to published marts; with a lasting state, only what is new."""
-    return catalog_refresh(spark, read_table(spark, root, "api_responses"), state_dir(spark, "catalog-refresh"))
+    """Stored responses and landed files to published marts; with a lasting state, only what is new."""
+    tables = [read_table(spark, root, name) for name in ("api_responses", "landed_lines")]
+    return catalog_refresh(spark, tables[0], state_dir(spark, "catalog-refresh"), tables[1])
 
 
 def scheduled_refresh_job(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from strata.sources.catalog import publish_view
 # Count per key with the gaps to the neighbouring counts.
 STATISTICS_VIEW = """
 WITH counts AS (
-    SELECT {key} AS {out}, count(*) AS n FROM {table} GROUP BY {key}
+    SELECT {key} AS {out}, {count} AS n FROM {table} GROUP BY {key}
 ), runs AS (
     SELECT n,
            min(named_struct('k_null', {out} IS NULL, 'k', {out})) AS first_k,
@@ -58,16 +58,20 @@ SELECT category_name AS category, {columns} FROM joined GROUP BY category_name
 """
 
 
-def statistics_sql(table: str, key: str, out: str) -> str:
-    return STATISTICS_VIEW.format(table=table, key=key, out=out)
+def statistics_sql(table: str, key: str, out: str, count: str = "count(*)") -> str:
+    return STATISTICS_VIEW.format(table=table, key=key, out=out, count=count)
 
 
-def matrix_sql(ic: str, ifm: str, cf: str) -> str:
-    columns = ", ".join(
+def cohort_columns() -> str:
+    """One sum per counted cohort, 0 where a category has none."""
+    return ", ".join(
         f"CAST(coalesce(sum(CASE WHEN cohort_name = '{v}' THEN w ELSE 0 END), 0) AS BIGINT) AS `{label}`"
         for v, label in zip(COHORT_VALUES, COHORT_LABELS, strict=True)
     )
-    return MATRIX_VIEW.format(ic=ic, ifm=ifm, cf=cf, columns=columns)
+
+
+def matrix_sql(ic: str, ifm: str, cf: str) -> str:
+    return MATRIX_VIEW.format(ic=ic, ifm=ifm, cf=cf, columns=cohort_columns())
 
 
 def create_layer(spark: SparkSession, name: str, location: str) -> None:
@@ -87,6 +91,23 @@ def publish_marts(spark: SparkSession, warehouse: dict[str, str], marts_db: str)
             warehouse["item_categories"], warehouse["item_families"], warehouse["cohort_families"]
         ),
     }
+    return _publish(spark, views, marts_db)
+
+
+def publish_total_marts(spark: SparkSession, totals: dict[str, str], marts_db: str) -> dict[str, str]:
+    """Publish the four marts as views over tables of partial totals, named by
+    mart (see ``streaming.totals``); returns the view names."""
+    count = "CAST(sum(n) AS BIGINT)"
+    views = {
+        "category_statistics": statistics_sql(totals["category_statistics"], "category_name", "category", count),
+        "tag_statistics": statistics_sql(totals["tag_statistics"], "tag_name", "tag", count),
+        "metric_ranking": f"SELECT item_name AS item, CAST(sum(total) AS BIGINT) AS total FROM {totals['metric_ranking']} GROUP BY item_name",
+        "category_cohort_matrix": f"SELECT category_name AS category, {cohort_columns()} FROM {totals['category_cohort_matrix']} GROUP BY category_name",
+    }
+    return _publish(spark, views, marts_db)
+
+
+def _publish(spark: SparkSession, views: dict[str, str], marts_db: str) -> dict[str, str]:
     names = {}
     for name, sql in views.items():
         names[name] = f"{marts_db}.{name}"

@@ -11,9 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Expose the Parquet folder ``path`` as catalog table ``name``."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+def register_table(spark: SparkSession, name: str, path: str, schema: str | None = None, partition: str | None = None) -> None:
+    """Expose the Parquet folder ``path`` as catalog table ``name``.
+
+    The columns are taken from the files unless ``schema`` (with its
+    ``partition`` column last) states them, which an empty table needs.
+    """
+    columns = f"({schema})" if schema else ""
+    parts = f"PARTITIONED BY ({partition})" if partition else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {columns} USING parquet {parts} LOCATION '{path}'")
     refresh(spark, name)
 
 

@@ -13,7 +13,8 @@ and the current table is the latest batch's row per key.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+import threading
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,6 +70,33 @@ def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFr
     return log.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn", "batch_id")
 
 
+def trigger_of(every: str | None) -> dict[str, object]:
+    """Trigger options: take what is there and stop, or look for more at an interval such as ``5 minutes``."""
+    return {"processingTime": every} if every else {"availableNow": True}
+
+
+def watch(queries: Sequence[StreamingQuery], between: Callable[[], object] | None = None, pause: float = 5.0, stop: threading.Event | None = None) -> None:
+    """Keep queries running together until one fails, all end or ``stop`` is set.
+
+    ``between`` is called after every pause.  Whatever ends the watch, also an
+    interruption or a failure of ``between``, stops all queries; the first
+    failure is raised.
+    """
+    stop = stop or threading.Event()
+    try:
+        while any(q.isActive for q in queries) and not stop.wait(pause):
+            for query in queries:
+                if query.exception() is not None:
+                    raise RuntimeError(f"{query.name or query.id}: {query.exception()}")
+            if between is not None:
+                between()
+    finally:
+        for query in queries:
+            query.stop()
+    for query in queries:
+        run_available(query)
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure."""
     query.awaitTermination()
