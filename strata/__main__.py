@@ -26,6 +26,8 @@ MODULES = (
     "strata.plans.cycle",
     "strata.plans.dimensions",
     "strata.plans.refresh",
+    "strata.plans.fetching",
+    "strata.plans.reconcile",
     "strata.streaming.monitors",
     "strata.streaming.loading",
     "strata.streaming.marts",

@@ -14,13 +14,14 @@ fetch job running at a time.  Task retries and speculative tasks repeat
 requests, so speculation should stay off for fetch jobs.
 
 Transports are looked up by name so that executors can build them: ``http``
-(standard library) or ``replay:<file>``, which answers from a JSON-lines file
-of recorded responses (``url, status, body``, in attempt order).
+(standard library), or ``<module>:<class>:<argument>`` for one of your own,
+whose ``get(url)`` returns status, body and error.
 """
 
 from __future__ import annotations
 
 import http.client
+import importlib
 import json
 import time
 import urllib.error
@@ -28,10 +29,12 @@ import urllib.request
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from strata.session import new_run_dir
+
 RESPONSE_FIELDS = "requested_at timestamp, attempt int, status int, body string, error string"
 
 
@@ -51,39 +54,26 @@ class HttpTransport:
             return None, None, f"read timeout: {err}"
 
 
-class ReplayTransport:
-    """Answers from recorded responses: the n-th request of a URL gets its n-th record."""
-
-    def __init__(self, path: str):
-        self.records: dict[str, list[tuple[int | None, str | None]]] = {}
-        with open(path, encoding="utf-8") as fh:
-            for line in fh:
-                rec = json.loads(line)
-                self.records.setdefault(rec["url"], []).append((rec["status"], rec["body"]))
-        self.seen: dict[str, int] = {}
-
-    def get(self, url: str) -> tuple[int | None, str | None, str | None]:
-        answers = self.records.get(url)
-        if not answers:
-            return 404, '{"detail":"Not found."}', "HTTP 404"
-        i = self.seen.get(url, 0)
-        self.seen[url] = i + 1
-        status, body = answers[min(i, len(answers) - 1)]
-        if status is None:
-            return None, None, "read timeout"
-        return status, body, None if status == 200 else f"HTTP {status}"
-
-
 def make_transport(spec: str):
     if spec == "http":
         return HttpTransport()
-    if spec.startswith("replay:"):
-        return ReplayTransport(spec.removeprefix("replay:"))
-    raise ValueError(f"unknown transport {spec!r}")
+    module, _, rest = spec.partition(":")
+    name, _, argument = rest.partition(":")
+    if not name:
+        raise ValueError(f"unknown transport {spec!r}")
+    return getattr(importlib.import_module(module), name)(argument)
+
+
+def is_json(body: str | None) -> bool:
+    try:
+        json.loads(body or "")
+    except (ValueError, RecursionError):
+        return False
+    return True
 
 
 def fetch_with_retry(transport, url: str, attempts: int, delay: float) -> list[tuple]:
-    """Attempts for one URL until a 200 or a 404, at most ``attempts``.
+    """Attempts for one URL until a 200 with whole JSON or a 404, at most ``attempts``.
 
     Every attempt is throttled by ``delay`` so that failures do not speed the
     loop up.  Returns one (requested_at, attempt, status, body, error) per try.
@@ -94,7 +84,7 @@ def fetch_with_retry(transport, url: str, attempts: int, delay: float) -> list[t
         out.append((pd.Timestamp.now(tz="UTC"), attempt, status, body, error))
         if delay:
             time.sleep(delay)
-        if status in (200, 404):
+        if status == 404 or status == 200 and is_json(body):
             break
     return out
 
@@ -122,7 +112,7 @@ class ListingReader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         tries = fetch_with_retry(make_transport(self.transport), self._page_url(0, 1), self.attempts, self.delay)
         status, body = tries[-1][2], tries[-1][3]
-        if status != 200:
+        if status != 200 or not is_json(body):
             raise RuntimeError(f"listing {self.url} failed with status {status}")
         count = int(json.loads(body)["count"])
         offsets = list(range(0, count, self.page_size))
@@ -133,7 +123,7 @@ class ListingReader(DataSourceReader):
         for offset in partition.offsets:
             url = self._page_url(offset, self.page_size)
             last = fetch_with_retry(transport, url, self.attempts, self.delay)[-1]
-            if last[2] != 200:
+            if last[2] != 200 or not is_json(last[3]):
                 raise RuntimeError(f"listing page {url} failed with status {last[2]}")
             for result in json.loads(last[3]).get("results", []):
                 yield result.get("name"), result.get("url")
@@ -181,7 +171,8 @@ def fetch_details(
     """One row per attempt for the URL of every input row: the input columns
     plus ``requested_at, attempt, status, body, error``.
 
-    URLs are made distinct first, so each document is fetched once per run.
+    URLs are made distinct first, and the attempts are stored before anything
+    reads them, so each document is fetched once however often the result is used.
     """
     urls = df.select(url_col).filter(F.col(url_col).isNotNull()).distinct().repartition(workers)
     out_schema = f"`{url_col}` string, {RESPONSE_FIELDS}"
@@ -197,15 +188,16 @@ def fetch_details(
                 {"attempt": "int32", "status": "Int32"}
             )
 
-    fetched = urls.mapInPandas(fetch, out_schema)
-    return df.join(fetched, url_col)
+    path = new_run_dir(df.sparkSession, "fetched")
+    urls.mapInPandas(fetch, out_schema).write.parquet(path)
+    return df.join(df.sparkSession.read.schema(out_schema).parquet(path), url_col)
 
 
-def as_response_log(fetched: DataFrame, url_col: str, endpoint: str, kind: str = "detail", last_id: int = -1) -> DataFrame:
+def as_response_log(fetched: DataFrame, url_col: str, endpoint: str | Column, kind: str = "detail", last_id: int = -1) -> DataFrame:
     """Give fetched attempts the response-log columns, with unique ids above ``last_id``."""
     return fetched.select(
         (F.monotonically_increasing_id() + last_id + 1).alias("response_id"),
-        F.lit(endpoint).alias("endpoint"),
+        (endpoint if isinstance(endpoint, Column) else F.lit(endpoint)).alias("endpoint"),
         F.lit(kind).alias("kind"),
         F.col(url_col).alias("request_url"),
         "requested_at",

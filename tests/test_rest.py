@@ -29,9 +29,9 @@ def test_listing_pages_in_parallel(spark, tmp_path):
         records.append((f"{BASE}/tag?offset={off}&limit=2", 200, json.dumps({"count": 5, "results": page})))
     replay = tmp_path / "replay.jsonl"
     _write_replay(replay, records)
-    df = list_scan(spark, f"{BASE}/tag", transport=f"replay:{replay}", page_size=2, delay=0)
+    df = list_scan(spark, f"{BASE}/tag", transport=f"tests.replay:ReplayTransport:{replay}", page_size=2, delay=0)
     assert df.rdd.getNumPartitions() == 2  # three pages, by default at most two at a time
-    alone = list_scan(spark, f"{BASE}/tag", transport=f"replay:{replay}", page_size=2, delay=0, maxParallelPages=1)
+    alone = list_scan(spark, f"{BASE}/tag", transport=f"tests.replay:ReplayTransport:{replay}", page_size=2, delay=0, maxParallelPages=1)
     assert alone.rdd.getNumPartitions() == 1
     assert sorted(r.name for r in df.collect()) == names
 
@@ -45,7 +45,7 @@ def test_retries_until_success_and_gives_up_after_three(spark, tmp_path):
         [(ok, 503, "<html>busy</html>"), (ok, 429, "slow down"), (ok, 200, '{"name":"a","stats":[]}'), (down, None, None)],
     )
     urls = spark.createDataFrame([(ok,), (down,)], "url string")
-    got = fetch_details(urls, "url", transport=f"replay:{tmp_path / 'replay.jsonl'}", delay=0).collect()
+    got = fetch_details(urls, "url", transport=f"tests.replay:ReplayTransport:{tmp_path / 'replay.jsonl'}", delay=0).collect()
     by_url = {}
     for r in got:
         by_url.setdefault(r.url, []).append((r.attempt, r.status))
@@ -61,7 +61,7 @@ def test_refetched_documents_extract_like_the_stored_log(spark, tmp_path):
     rows = latest.select("request_url", "body").collect()
     _write_replay(tmp_path / "replay.jsonl", [(r.request_url, 200, r.body) for r in rows])
     urls = latest.select(F.col("request_url").alias("url"))
-    fetched = as_response_log(fetch_details(urls, "url", transport=f"replay:{tmp_path / 'replay.jsonl'}", delay=0), "url", "tag")
+    fetched = as_response_log(fetch_details(urls, "url", transport=f"tests.replay:ReplayTransport:{tmp_path / 'replay.jsonl'}", delay=0), "url", "tag")
     got = extract.extract(fetched, "item_tags", per_date=False).select("item", "tag")
     want = extract.extract(log, "item_tags", per_date=False).select("item", "tag")
     assert_same_rows(got, [tuple(r) for r in want.collect()])
@@ -85,7 +85,7 @@ def test_resume_fetches_only_the_backlog(spark, tmp_path):
         tmp_path / "replay.jsonl",
         [(f"{BASE}/item/1/", 200, '{"name":"b","stats":[]}'), (f"{BASE}/item/2/", 200, '{"name":"c","stats":[]}')],
     )
-    fetched = resume_item_fetch(log, transport=f"replay:{tmp_path / 'replay.jsonl'}", delay=0)
+    fetched = resume_item_fetch(log, transport=f"tests.replay:ReplayTransport:{tmp_path / 'replay.jsonl'}", delay=0)
     assert sorted(r.request_url for r in fetched.collect()) == [f"{BASE}/item/1/", f"{BASE}/item/2/"]
     merged = log.unionByName(fetched.withColumn("response_id", F.col("response_id") + 100))
     assert item_fetch_backlog(merged).count() == 0
