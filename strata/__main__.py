@@ -22,6 +22,8 @@ MODULES = (
     "strata.plans.extract",
     "strata.plans.ingest",
     "strata.plans.promote",
+    "strata.plans.net_changes",
+    "strata.plans.archive",
     "strata.plans.audit",
     "strata.plans.cycle",
     "strata.plans.dimensions",

@@ -52,7 +52,7 @@ ROWS_SCHEMA = (
 )
 
 
-def _bad_integer_field() -> F.Column:
+def bad_integer_field() -> F.Column:
     """Name of the first field that must be a whole number but is not."""
     out = None
     for ds, target in STAGING_TARGETS.items():
@@ -74,7 +74,7 @@ def staged_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
     rows = parsed.select(
         target_of(F.col("dataset")).alias("target"), "dataset", F.col("file_path").alias("filename"), "line_no", *fields
     )
-    return rows.withColumn("bad_field", _bad_integer_field())
+    return rows.withColumn("bad_field", bad_integer_field())
 
 
 def typed_staging(rows: DataFrame, table: str) -> DataFrame:

@@ -48,6 +48,10 @@ CSV_READ_OPTIONS = {
 }
 
 
+#: File names of landed CSV, plain or compressed; Spark unpacks by the ending.
+CSV_FILES = "*.csv{,.gz,.bz2,.zst,.deflate}"
+
+
 @dataclass(frozen=True)
 class StagingTarget:
     """A staging table and the business columns its files bind to, in order."""
@@ -124,6 +128,22 @@ def read_landed_csv(
     return df.select(*columns, F.col("_metadata.file_path").alias("filename"))
 
 
+def read_by_name(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Read a landed list by its header, with types inferred from the values.
+
+    This is how one landed list drives the next fetch (``read_by_name(...)
+    .select("url")``).  If ``names`` are given, a header with others or without
+    one of them raises ``ValueError``, which tells them apart.  All files must
+    have the same columns in the same order.
+    """
+    options = CSV_READ_OPTIONS | {"enforceSchema": "false", "inferSchema": "true"}
+    df = spark.read.options(**options).option("pathGlobFilter", CSV_FILES).option("recursiveFileLookup", "true").csv(path)
+    if names is not None and set(df.columns) != set(names):
+        missing, unexpected = sorted(set(names) - set(df.columns)), sorted(set(df.columns) - set(names))
+        raise ValueError(f"header of {path}: missing {missing}, unexpected {unexpected}")
+    return df
+
+
 # ---------------------------------------------------------------- line log
 
 

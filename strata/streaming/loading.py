@@ -24,7 +24,7 @@ from strata.operators.dedup import dataset_of
 from strata.plans.ingest import OUTPUT_COLUMNS, ROWS_SCHEMA, known_staging, read_staging_table, staged_rows, write_staging_tables
 from strata.plans.promote import WAREHOUSE, Promoter
 from strata.session import read_state, state_dir
-from strata.sources.landing import CSV_READ_OPTIONS, STAGING_TARGETS, is_landed_csv, staged_filenames, target_of
+from strata.sources.landing import CSV_FILES, CSV_READ_OPTIONS, STAGING_TARGETS, is_landed_csv, staged_filenames, target_of
 from strata.streaming.sources import ANY_AGE, run_available, stream_table, write_batch_partition
 
 
@@ -40,8 +40,12 @@ def auto_ingest(
     staging_path: str,
     checkpoint: str,
     available_now: bool = True,
+    line_breaks: bool = True,
 ) -> StreamingQuery:
-    """Append each new landed CSV file of ``dataset`` to its staging table.
+    """Append each new landed CSV file of ``dataset``, plain or compressed, to its staging table.
+
+    Fields may hold line breaks, so each file is read by one task.  If none
+    does, set ``line_breaks`` to False and large plain files are split.
 
     Several datasets may feed one staging table; each writes under its own
     ``dataset`` partition.  Rows whose whole-number fields fail go to
@@ -49,7 +53,8 @@ def auto_ingest(
     """
     target = STAGING_TARGETS[dataset]
     schema = ", ".join(f"`{c}` string" for c in target.columns)
-    reader = spark.readStream.options(**CSV_READ_OPTIONS, **ANY_AGE).option("pathGlobFilter", "*.csv").schema(schema)
+    options = CSV_READ_OPTIONS | ANY_AGE | {"multiLine": str(line_breaks).lower()}
+    reader = spark.readStream.options(**options).option("pathGlobFilter", CSV_FILES).schema(schema)
     files = reader.csv(f"{landing_root}/{dataset}/*")
     stamped = files.select(
         *target.columns,

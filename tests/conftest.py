@@ -16,6 +16,8 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 STAGING_TABLES = (
     "api_responses",
     "landed_lines",
+    "archive_lines",
+    "staging_changes",
     "stg_catalog_names",
     "stg_item_categories",
     "stg_item_tags",
