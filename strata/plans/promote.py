@@ -19,16 +19,19 @@ A batch re-run after a failure replaces its partition instead of adding to it.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.functions.numbers import whole_number
 from strata.operators.dedup import dataset_of, delivery_of
 from strata.session import new_run_dir, path_exists, read_state, read_table, run_side_by_side, state_dir
+from strata.sources.catalog import refresh
 
 
 @dataclass(frozen=True)
@@ -79,6 +82,49 @@ def warehouse_rows(staged: DataFrame, spec: WarehouseSpec, mode: str = "batch")
     return rows.distinct()
 
 
+#: Buckets of a new table that stores each row once.  Pick a multiple of the cores that promote into it.
+BUCKETS = 64
+
+
+class BucketedRows:
+    """A table bucketed by a digest of its rows, to which only new rows are added.
+
+    As it is stored by digest, comparing a batch with it moves the batch's rows to the stored ones,
+    which stay where they are.  It keeps the number of buckets it was created with.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self.name = f"rows_{zlib.crc32(path.encode()):08x}"
+
+    def _register(self, columns: StructType) -> None:
+        """Make the folder known to the session's catalog, as it may come from an earlier one."""
+        if not path_exists(self.spark, f"{self.path}-buckets"):
+            self.spark.createDataFrame([(BUCKETS,)], "n int").coalesce(1).write.parquet(f"{self.path}-buckets")
+        self.buckets = self.spark.read.parquet(f"{self.path}-buckets").first().n
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({fields}, digest bigint, batch_id int) USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
+            f" PARTITIONED BY (batch_id) CLUSTERED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{self.path}'"
+        )
+        if path_exists(self.spark, self.path):
+            refresh(self.spark, self.name)
+
+    def not_stored(self, rows: DataFrame, keys: list[str], batch: int) -> DataFrame:
+        """The rows that no other batch stored, with their ``digest``; NULL equals NULL."""
+        self._register(rows.schema)
+        new, old = rows.withColumn("digest", F.xxhash64(*keys)), self.spark.table(self.name).filter(F.col("batch_id") != batch)
+        # Counted rather than listed, so that Spark takes the digest alone as join key, by which the old rows are stored.
+        equal = sum((new[k].eqNullSafe(old[k]).cast("int") for k in keys), F.lit(0))
+        return new.join(old, (new["digest"] == old["digest"]) & (equal == len(keys)), "left_anti")
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Store the result of :meth:`not_stored` as the batch's partition, replacing an earlier attempt."""
+        dealt = rows.repartition(self.buckets, "digest").withColumn("batch_id", F.lit(batch))
+        dealt.write.insertInto(self.name, overwrite=True)
+        refresh(self.spark, self.name)
+
+
 def _null_safe_anti(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFrame:
     cond = [new[k].eqNullSafe(old[k]) for k in keys]
     return new.join(old, cond, "left_anti")
@@ -91,8 +137,9 @@ class Promoter:
     promoted.  In batch mode the rows are partitioned by delivery and
     ``batch_id`` (and first by ``dataset`` for the name lists), so the comparison
     reads only the deliveries of the current batch.  In global mode they are
-    partitioned by ``batch_id`` alone: a batch that is run again, perhaps with
-    more files, replaces all that its failed attempt wrote.
+    partitioned by ``batch_id`` alone (a batch that is run again, perhaps with
+    more files, replaces all that its failed attempt wrote) and bucketed, so
+    that comparing a batch with all stored rows shuffles only the batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: WarehouseSpec, mode: str = "batch"):
@@ -110,7 +157,7 @@ class Promoter:
 
     def _write_partition(self, df: DataFrame, name: str) -> None:
         parts = ["batch_id"]
-        if name == "table" and self.mode == "batch":
+        if name == "table":
             parts = ["dataset", "delivery", "batch_id"] if self.spec.split_by_dataset else ["delivery", "batch_id"]
         (
             df.write.mode("overwrite")
@@ -143,16 +190,17 @@ class Promoter:
         """Write the batch's rows to its partition (replacing an earlier attempt)."""
         rows = warehouse_rows(changes, self.spec, self.mode)
         keys = [c for c in rows.columns if c != "delivery"]
+        if self.mode == "global":
+            bucketed = BucketedRows(self.spark, self.table_path)
+            rows = bucketed.not_stored(rows, keys, batch)
+            bucketed.write(rows, batch)
+            return rows.drop("digest")
         stored = self._read("table")
         if stored is not None:
-            earlier = stored.filter(F.col("batch_id") != batch)
-            if self.mode == "batch":
-                # The names of the batch's deliveries are few; the scan skips all other partitions.
-                deliveries = [r.delivery for r in rows.select("delivery").distinct().collect()]
-                earlier = earlier.filter(F.col("delivery").isin(deliveries))
-                rows = _null_safe_anti(rows, earlier, ["delivery", *keys])
-            else:
-                rows = _null_safe_anti(rows, earlier, keys)
+            # The names of the batch's deliveries are few; the scan skips all other partitions.
+            deliveries = [r.delivery for r in rows.select("delivery").distinct().collect()]
+            earlier = stored.filter((F.col("batch_id") != batch) & F.col("delivery").isin(deliveries))
+            rows = _null_safe_anti(rows, earlier, ["delivery", *keys])
         self._write_partition(rows.withColumn("batch_id", F.lit(batch)), "table")
         return rows
 
@@ -174,7 +222,7 @@ class Promoter:
     def table(self) -> DataFrame:
         """The stored warehouse rows, without delivery and batch bookkeeping."""
         df = self.spark.read.parquet(self.table_path)
-        return df.drop("delivery", "batch_id")
+        return df.drop("delivery", "batch_id", "digest")
 
 
 # ---------------------------------------------------------------- change reads

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import promote
+from strata.plans.promote import WAREHOUSE, BucketedRows, Promoter, warehouse_rows
 from strata.plans.reference_sql import reference_sql
 from tests.conftest import assert_same_rows, duckdb_rows, folders, sf_dir
 
@@ -72,3 +74,23 @@ def test_global_mode_matches_rows_with_a_null_first_column(spark, tmp_path):
     p.run(first.unionByName(second))
     got = sorted(((r.item_name, r.tag_name) for r in p.table().collect()), key=lambda t: t[1] or "")
     assert got == [(None, None), (None, "t")]
+
+
+def test_global_promotion_shuffles_only_the_batch(spark, tmp_path):
+    # Item-tag rows made up for the test.
+    rows = spark.range(2000).selectExpr("concat('i', id) AS item_name", "nullif(id % 7, 3L) AS tag", "'item_tags/2026-01-01/a.csv' AS filename")
+    staged = rows.selectExpr("item_name", "CAST(tag AS STRING) AS tag_name", "filename")
+    promoter = Promoter(spark, str(tmp_path), WAREHOUSE["item_tags"], "global")
+    promoter.run(staged)
+    later = staged.withColumn("filename", F.lit("item_tags/2026-01-02/a.csv")).unionByName(staged.limit(1).selectExpr("'new' AS item_name", "tag_name", "'item_tags/2026-01-02/a.csv' AS filename"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        keys = ["item_name", "tag_name"]
+        fresh = BucketedRows(spark, promoter.table_path).not_stored(warehouse_rows(later, promoter.spec, "global"), keys, 1)
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning(digest") == 1 and "Bucketed: true" in plan, plan
+        promoter.run(later)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert promoter.table().count() == 2001
