@@ -28,6 +28,7 @@ MODULES = (
     "strata.plans.cycle",
     "strata.plans.dimensions",
     "strata.plans.refresh",
+    "strata.plans.corrections",
     "strata.plans.fetching",
     "strata.plans.reconcile",
     "strata.streaming.monitors",

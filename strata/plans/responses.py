@@ -217,10 +217,15 @@ def usable_flagged(responses: DataFrame, payload) -> DataFrame:
 
 def listing_completeness(responses: DataFrame) -> DataFrame:
     """Per listing fetch (endpoint, UTC date): usable pages, distinct names and
-    the largest count the server reported; complete when names equal it."""
-    env = with_envelope(responses.filter(payload_filter(LISTING)), (LISTING,)).withColumn(
+    the largest count the server reported; complete when names equal it.
+
+    The listings are parsed once and stored, as two aggregations read them."""
+    parsed = with_envelope(responses.filter(payload_filter(LISTING)), (LISTING,)).withColumn(
         "fetch_date", utc_date("requested_at")
     )
+    path = new_run_dir(responses.sparkSession, "listings")
+    parsed.select("endpoint", "fetch_date", "reason", "doc_count", "elements").write.parquet(path)
+    env = responses.sparkSession.read.parquet(path)
     ok = F.col("reason").isin(*USABLE_REASONS)
     pages = (
         env.groupBy("endpoint", "fetch_date")
