@@ -27,6 +27,8 @@ MODULES = (
     "strata.plans.audit",
     "strata.plans.cycle",
     "strata.plans.dimensions",
+    "strata.plans.name_repair",
+    "strata.plans.star_schema",
     "strata.plans.refresh",
     "strata.plans.corrections",
     "strata.plans.fetching",
