@@ -327,6 +327,7 @@ def example_findings(count: int = 2400) -> list[tuple[str, int, int, bool]]:
         lambda: (word() + word() + word()).upper() + some(string.digits, 1, 4),
         lambda: word() + "".join(word().capitalize() for _ in range(rng.randint(1, 4))),
         lambda: "https://" + host() + "/" + path(1, 14),
+        lambda: "https://" + host() + rng.choice(("/", "/watch?v=", "/?id=", "/p/", "/s/")) + some(alnum + "_-", 6, 12),
         lambda: rng.choice(("", "mailto:", "ssh://")) + word() + "@" + host(),
         lambda: some(string.digits, 3) + "-" + some(string.digits, 4),
         lambda: some(string.digits, 6, 19),
