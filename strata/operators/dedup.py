@@ -17,6 +17,15 @@ def delivery_of(filename: Column | str = "filename") -> Column:
     return F.regexp_extract(col, r"^(.*)/[^/]*$", 1)
 
 
+def join_deliveries(rows: DataFrame, deliveries: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows with a table that has one short row per delivery.
+
+    One delivery can hold most of a table, so rows are never gathered by it:
+    the deliveries are sent to the rows.
+    """
+    return rows.join(F.broadcast(deliveries), "delivery", how)
+
+
 def dataset_of(path: Column | str = "filename") -> Column:
     """The first ``/``-separated segment of a landed or staged path."""
     col = F.col(path) if isinstance(path, str) else path

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from strata.functions.numbers import decimal_number, is_bad_number
 from strata.functions.timeparts import utc_date
 from strata.functions.urls import url_id_number
-from strata.operators.dedup import dataset_of, delivery_of
+from strata.operators.dedup import dataset_of, delivery_of, join_deliveries
 from strata.session import new_run_dir, read_table
 
 AUDIT_COLUMNS = ("filename", "editor", "modify_date")
@@ -61,7 +61,7 @@ def delivery_repeats(table: str, staged: DataFrame) -> DataFrame:
     loaded = with_delivery.groupBy("delivery").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min("modify_date").alias("loaded_at")
     )
-    distinct_rows = with_delivery.select("delivery", *cols).distinct().join(loaded.select("delivery", "loaded_at"), "delivery")
+    distinct_rows = join_deliveries(with_delivery.select("delivery", *cols).distinct(), loaded.select("delivery", "loaded_at"))
     first_seen = distinct_rows.withColumn("first_at", F.min("loaded_at").over(Window.partitionBy(*cols)))
     per_delivery = first_seen.groupBy("delivery").agg(
         F.count(F.lit(1)).alias("n_distinct"),
@@ -186,7 +186,7 @@ def membership_changes(staged: DataFrame, item_col: str, member_col: str) -> Dat
     loaded = rows.groupBy("delivery").agg(F.min("modify_date").alias("loaded_at"))
     sets = rows.groupBy("delivery", item_col).agg(F.array_sort(F.collect_set(member_col)).alias("members"))
     w = Window.partitionBy(item_col).orderBy("loaded_at", "delivery")
-    ordered = sets.join(loaded, "delivery").select(
+    ordered = join_deliveries(sets, loaded).select(
         item_col,
         "delivery",
         "members",

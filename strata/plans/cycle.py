@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.numbers import is_bad_number
-from strata.operators.dedup import delivery_of
+from strata.operators.dedup import delivery_of, join_deliveries
 from strata.plans.ingest import LineIngestor, known_staging
 from strata.plans.promote import WAREHOUSE, Promoter
 from strata.plans.views import statistics_sql
@@ -37,7 +37,7 @@ def mart_view_freshness(spark: SparkSession, item_categories: DataFrame, since:
     )
     early = loaded.filter(F.col("loaded_at") < F.lit(since).cast("timestamp")).select("delivery")
     staged = item_categories.withColumn("delivery", delivery_of("filename"))
-    promoter.run(staged.join(early, "delivery", "left_semi").drop("delivery"))
+    promoter.run(join_deliveries(staged, early, "left_semi").drop("delivery"))
 
     table, view = f"warehouse_item_categories_{_suffix()}", f"category_statistics_{_suffix()}"
     register_table(spark, table, promoter.table_path)
