@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from strata.functions.payloads import LISTING, TAG, payload_filter, usable, with_envelope
 from strata.functions.timeparts import utc_date
-from strata.plans.extract import DATASETS
+from strata.plans.extract import DATASETS, ENVELOPE_COLUMNS
 from strata.plans.responses import COHORT_LISTING_URL, latest_per, read_count_log
-from strata.session import state_dir
+from strata.session import new_run_dir, state_dir
 from strata.streaming.sources import latest_by_key, run_available, stream_table, write_batch_partition
 
 
@@ -142,7 +142,9 @@ def track_category_counts(spark: SparkSession, item_categories: DataFrame, root:
 def extract_tags_continuously(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
     """Extract item-tag links as tag member pages arrive.
 
-    Per micro-batch: unusable pages go to the quarantine, the usable pages are
+    Per micro-batch: the pages are parsed once and stored without their bodies,
+    as a cached batch would have to fit in memory with its unpacked text.
+    Unusable pages go to the quarantine, the usable pages are
     exploded into rows keyed by their response, and the batch's latest page
     per URL and day is logged as a candidate winner.  The current links are
     the rows of the latest winner per URL and day over all batches.
@@ -152,7 +154,9 @@ def extract_tags_continuously(spark: SparkSession, responses: DataFrame, root: s
 
     def process(batch: DataFrame, batch_id: int) -> None:
         env = with_envelope(batch, (TAG,)).withColumn("fetch_date", utc_date("requested_at"))
-        env = env.persist()
+        parsed = new_run_dir(spark, "tag-pages")
+        env.select(*ENVELOPE_COLUMNS).write.parquet(parsed)
+        env = spark.read.parquet(parsed)
         write_batch_partition(
             env.filter(~F.col("reason").isin("ok", "empty")).select("response_id", "request_url", "reason"),
             f"{root}/quarantine",
@@ -165,7 +169,6 @@ def extract_tags_continuously(spark: SparkSession, responses: DataFrame, root: s
         write_batch_partition(rows, f"{root}/rows", batch_id)
         winners = latest_per(docs.select("request_url", "fetch_date", "requested_at", "response_id"), ["request_url", "fetch_date"])
         write_batch_partition(winners, f"{root}/winners", batch_id)
-        env.unpersist()
 
     run_available(_start(pages, process, f"{root}/checkpoint", mode="append"))
     winners = spark.read.parquet(f"{root}/winners").drop("batch_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from strata.plans.promote import WAREHOUSE, Promoter
@@ -137,3 +139,24 @@ def test_incremental_tag_mart_over_several_batches(spark, tmp_path):
     got = {r.tag: (r.n, r.delta_next, r.delta_prev) for r in job.current().collect()}
     # t1: 2 rows (d1 once, d2 once), t2: 2, NULL: 1, t3: 1; order by n, then tag with NULL last.
     assert got == {"t3": (1, 0, None), None: (1, 1, 0), "t1": (2, 0, 1), "t2": (2, None, 0)}
+
+
+def test_item_tag_stream_keeps_no_page_in_memory(spark, tmp_path, monkeypatch):
+    # Tag pages made up for the test, one file each: replaced later, cut off, and none for tags at all.
+    def page(*items):
+        return json.dumps({"id": 1, "name": "t", "learned_by": [{"name": i, "url": "u"} for i in items]})
+
+    for n, (endpoint, body) in enumerate([("tag", page("a", "a")), ("item", "{}"), ("tag", page("a", "b")), ("tag", page("c")[:-4])], start=1):
+        row = (n, endpoint, "detail", f"v2/{endpoint}/1/", f"2026-01-01 00:00:0{n}", 200, body)
+        spark.createDataFrame([row], "response_id bigint, endpoint string, kind string, request_url string, at string, status int, body string").selectExpr(
+            "* EXCEPT (at)", "CAST(at AS TIMESTAMP) AS requested_at"
+        ).coalesce(1).write.mode("append").parquet(str(tmp_path / "api_responses.parquet"))
+
+    def persist(self, *args, **kwargs):
+        raise AssertionError(f"held in memory: {self.columns}")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", persist)
+    state = str(tmp_path / "state")
+    links = monitors.extract_tags_continuously(spark, stream_table(spark, str(tmp_path), "api_responses", max_files=1), state)
+    assert sorted((r.item, r.tag) for r in links.collect()) == [("a", "t"), ("b", "t")]
+    assert [(r.response_id, r.reason) for r in spark.read.parquet(f"{state}/quarantine").collect()] == [(4, "malformed")]
