@@ -57,9 +57,11 @@ def extraction_reconciliation(extracted: DataFrame, staged: DataFrame) -> DataFr
     """Distinct rows of both sides per dataset and date, and those found on one side only.
 
     Both frames have ``dataset``, ``folder_date`` and any further columns, which are compared.
+    Nearly all rows of a side differ, so they are dealt out before they are grouped:
+    grouping each task's input first would hold all of it in memory and save no shuffle.
     """
     sides = extracted.withColumn("was_staged", F.lit(False)).unionByName(staged.withColumn("was_staged", F.lit(True)))
-    rows = sides.groupBy(*extracted.columns).agg(F.min("was_staged").alias("all_staged"), F.max("was_staged").alias("any_staged"))
+    rows = sides.repartition(*extracted.columns).groupBy(*extracted.columns).agg(F.min("was_staged").alias("all_staged"), F.max("was_staged").alias("any_staged"))
     return rows.groupBy("dataset", "folder_date").agg(
         F.count_if(~F.col("all_staged")).alias("extracted"),
         F.count_if("any_staged").alias("staged"),

@@ -27,3 +27,17 @@ def test_lost_altered_and_unexpected_rows(spark):
     left = spark.createDataFrame([("item_metrics", day, *r, None) for r in extracted], "dataset string, folder_date date, f1 string, f2 string, f3 string, f4 string")
     found = extraction_reconciliation(left, staged_rows({"stg_item_metrics": staged.unionByName(late)})).collect()
     assert {r.folder_date: (r.extracted, r.staged, r.missing, r.unexpected) for r in found} == {day: (5, 4, 2, 1), other: (0, 1, 0, 1)}
+
+
+def test_rows_are_dealt_out_before_they_are_grouped(spark, capsys):
+    # Rows made up for the test, the same on both sides.
+    rows = spark.createDataFrame([("tags", datetime.date(2026, 1, 1), "a"), ("tags", None, None)], "dataset string, folder_date date, f1 string")
+    found = extraction_reconciliation(rows, rows.unionByName(rows))
+    found.explain()
+    lines = capsys.readouterr().out.splitlines()
+    below = [after for line, after in zip(lines, lines[1:]) if "partial_min(was_staged" in line]
+    assert len(below) == 1 and "Exchange hashpartitioning(dataset" in below[0]
+    assert {(r.folder_date, r.extracted, r.staged, r.missing, r.unexpected) for r in found.collect()} == {
+        (datetime.date(2026, 1, 1), 1, 1, 0, 0),
+        (None, 1, 1, 0, 0),
+    }
